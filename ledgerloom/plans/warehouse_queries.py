@@ -1,0 +1,12 @@
+"""Entry points of the warehouse models, each taking (spark, data_dir)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from .build import SavingsWarehouse
+
+
+def fact_savings_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction fact, built in full as of the last scheduled run."""
+    return SavingsWarehouse(spark, data_dir).fact()
