@@ -1,8 +1,9 @@
 """JSON document expressions: parsing, typed field access, key extraction and content digests.
 
 Documents are parsed once into Spark's variant type and read through a
-``map<string, variant>`` view of the top-level object, so missing keys (SQL NULL) stay
-distinct from JSON nulls (a variant null). Everything runs inside the JVM.
+``map<string, variant>`` view of the top-level object, so a missing key (SQL NULL) stays
+distinct from a JSON null (a variant null). Everything runs inside the JVM. The expressions
+are written as SQL text so that a plan with many of them is built in one call each.
 """
 
 from __future__ import annotations
@@ -15,95 +16,75 @@ LANDED_USER_FIELDS = {"firstName": "first_name", "lastName": "last_name", "occup
 DOCUMENT_ID = "_id"
 BUSINESS_KEY = "Uid"
 
+# JSON type of a value, named by the first character of its JSON text.
+_TYPE_BY_HEAD = (
+    "map('\"', 'string', '{', 'object', '[', 'array', 't', 'boolean', 'f', 'boolean', 'n', 'null', "
+    "'-', 'number', '0', 'number', '1', 'number', '2', 'number', '3', 'number', '4', 'number', "
+    "'5', 'number', '6', 'number', '7', 'number', '8', 'number', '9', 'number')"
+)
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
 
+def sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def parse_object(body) -> Column:
-    """The top-level JSON object as ``map<string, variant>``; NULL when the text is not a JSON object."""
-    return F.try_parse_json(_col(body)).try_cast("map<string,variant>")
 
+def parse_object_sql(body: str) -> str:
+    return f"try_cast(try_parse_json({body}) as map<string,variant>)"
 
-def field(doc, name: str) -> Column:
-    """A top-level value (variant); SQL NULL when the key is missing."""
-    return F.element_at(_col(doc), F.lit(name))
 
+def field_sql(doc: str, name: str) -> str:
+    return f"element_at({doc}, {sql_literal(name)})"
 
-def json_type(value) -> Column:
-    """JSON type name of a variant value: string, number, boolean, null, object or array."""
-    schema = F.schema_of_variant(_col(value))
-    return (
-        F.when(_col(value).isNull(), F.lit(None).cast("string"))
-        .when(schema == "STRING", F.lit("string"))
-        .when(schema == "BOOLEAN", F.lit("boolean"))
-        .when(schema == "VOID", F.lit("null"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .otherwise(F.lit("number"))
-    )
 
+def json_type_sql(value: str) -> str:
+    return f"element_at({_TYPE_BY_HEAD}, substring(to_json({value}), 1, 1))"
 
-def as_text(value) -> Column:
-    """Text of a variant scalar (a string's own text, a number's decimal text)."""
-    return F.variant_get(_col(value), "$", "string")
 
+def as_text_sql(value: str) -> str:
+    return f"variant_get({value}, '$', 'string')"
 
-def string_value(value) -> Column:
-    """The string when the value is a JSON string, else NULL."""
-    return F.when(json_type(value) == "string", as_text(value))
 
+def other_keys_sql(doc: str, excluded) -> str:
+    banned = ", ".join(sql_literal(k) for k in excluded)
+    return f"array_sort(array_distinct(array_except(map_keys({doc}), array({banned}))))"
 
-def string_field(doc, name: str) -> Column:
-    return string_value(field(doc, name))
 
+def content_text_sql(doc: str, excluded=(DOCUMENT_ID,)) -> str:
+    banned = ", ".join(sql_literal(k) for k in excluded)
+    entry = f"concat(regexp_replace(to_json(array(k)), '^\\\\[|\\\\]$', ''), ': ', to_json(element_at({doc}, k)))"
+    return f"concat('{{', array_join(transform(array_sort(array_except(map_keys({doc}), array({banned}))), k -> {entry}), ', '), '}}')"
 
-def document_key(doc, name: str = BUSINESS_KEY) -> Column:
-    """The business key: a string kept exactly, or a number's decimal text; else NULL."""
-    value = field(doc, name)
-    kind = json_type(value)
-    return F.when(kind.isin("string", "number"), as_text(value))
 
-
-def object_id(doc) -> Column:
-    """Document id: the string at ``_id.$oid``, or ``_id`` itself when a string."""
-    value = field(doc, DOCUMENT_ID)
-    return F.coalesce(_oid(value), string_value(value))
+def parse_object(body) -> Column:
+    """The top-level JSON object as ``map<string, variant>``; NULL when the text is not a JSON object."""
+    if isinstance(body, str):
+        return F.expr(parse_object_sql(body))
+    return F.try_parse_json(body).try_cast("map<string,variant>")
 
 
-def _oid(value: Column) -> Column:
-    inner = F.try_variant_get(value, "$['$oid']", "variant")
-    return F.when(json_type(value) == "object", string_value(inner))
+def json_type(value: str) -> Column:
+    """JSON type of a variant column: string, number, boolean, null, object or array."""
+    return F.expr(json_type_sql(value))
 
 
-def other_keys(doc, excluded) -> Column:
-    """Top-level keys not in ``excluded``, sorted by code point, without repeats."""
-    keys = F.map_keys(_col(doc))
-    banned = F.array(*[F.lit(k) for k in excluded])
-    return F.array_sort(F.array_distinct(F.array_except(keys, banned)))
+def string_field(doc: str, name: str) -> Column:
+    """A top-level field's text when it is a JSON string, else NULL."""
+    v = field_sql(doc, name)
+    return F.expr(f"CASE WHEN {json_type_sql(v)} = 'string' THEN {as_text_sql(v)} END")
 
 
-def content_text(doc, excluded=(DOCUMENT_ID,)) -> Column:
+def content_text(doc: str, excluded=(DOCUMENT_ID,)) -> Column:
     """Canonical text of a document without ``excluded`` keys.
 
     Keys are sorted by code point; each entry is ``"key": value`` and entries are joined by
-    ``", "`` inside braces. Nested objects come out with sorted keys, so key order at any
-    depth does not matter; a JSON null stays distinct from a missing key.
+    ``", "`` inside braces. Nested objects come out with sorted keys (variant objects keep
+    their keys sorted), so key order at any depth does not matter; a JSON null stays distinct
+    from a missing key. For flat documents of ASCII strings, integers, booleans and nulls this
+    is exactly the text of a key-sorted JSON dump with the usual separators.
     """
-    d = _col(doc)
-    banned = F.array(*[F.lit(k) for k in excluded])
-    keys = F.array_sort(F.array_except(F.map_keys(d), banned))
-    entries = F.transform(
-        keys,
-        lambda k: F.concat(
-            F.regexp_replace(F.to_json(F.array(k)), r"^\[|\]$", ""),
-            F.lit(": "),
-            F.to_json(F.element_at(d, k)),
-        ),
-    )
-    return F.concat(F.lit("{"), F.array_join(entries, ", "), F.lit("}"))
-
-
-def record_hash(doc, excluded=(DOCUMENT_ID,)) -> Column:
+    return F.expr(content_text_sql(doc, excluded))
+
+
+def record_hash(doc: str, excluded=(DOCUMENT_ID,)) -> Column:
     """MD5 digest (32 lower-case hex characters) of the document's canonical content text."""
-    return F.md5(content_text(doc, excluded))
+    return F.expr(f"md5({content_text_sql(doc, excluded)})")

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 _PRESENT = "_target_present"
 
@@ -108,22 +107,3 @@ def patch_by_key(target: DataFrame, patches: DataFrame, key, fields: list[str])
     joined = target.join(renamed, keys, "left")
     out = [F.coalesce(F.col(f"_patch_{c}"), F.col(c)).alias(c) if c in fields else F.col(c) for c in target.columns]
     return joined.select(*out)
-
-
-def number_rows(df: DataFrame, order_cols: list, name: str = "position") -> DataFrame:
-    """1-based positions in a total order, computed without moving all rows to one task.
-
-    Rows are range-partitioned on the order, numbered inside each partition, and shifted by
-    the row counts of the partitions before them (one small row per partition).
-    """
-    sort = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    ranged = df.repartitionByRange(*sort).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*sort)))
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part", (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset")
-    )
-    out = local.join(F.broadcast(offsets), "_part")
-    return out.withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("bigint")).drop(
-        "_part", "_local", "_offset"
-    )

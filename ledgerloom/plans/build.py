@@ -116,30 +116,92 @@ class SavingsWarehouse:
     def models_at(self, as_of: datetime) -> Warehouse:
         return self.warehouse(f"models_{_stamp(as_of)}")
 
+    def replayed_users(self, as_of: datetime = LAST_RUN) -> DataFrame:
+        """The raw user table after the scheduled syncs up to ``as_of``, replayed in one pass
+        from the export history and written once (equal to running each sync in order)."""
+        from .user_documents import replay_user_exports
+
+        key = ("replayed_users", as_of)
+        if key not in self._built:
+            wanted = runs_up_to(as_of, self.runs)
+            raw = replay_user_exports(self.winners(), wanted)
+            self._built[key] = self.models_at(as_of).replace("raw_users", raw, as_of)
+        return self._built[key]
+
     def stg_users(self, as_of: datetime = LAST_RUN, view: bool = True) -> DataFrame:
-        stg = models.stg_users(self.raw_users(as_of))
+        stg = models.stg_users(self.replayed_users(as_of))
         return materialize_view(stg, "stg_users") if view else stg
 
+    def _build_star(self, as_of: datetime) -> None:
+        """Write dim_users, stg_savings_transactions and the fact, then commit them together."""
+        wh = self.models_at(as_of)
+        dim_path = wh.stage("dim_users", models.dim_users(self.stg_users(as_of, view=False)))
+        stg = models.stg_savings_transactions(self.raw_txns_at(as_of), self.raw_plans_at(as_of))
+        stg_path = wh.stage("stg_savings_transactions", stg)
+        read = self.spark.read
+        dim = read.schema(schemas.DIM_USERS).parquet(dim_path)
+        staged = read.schema(schemas.STG_SAVINGS_TRANSACTIONS).parquet(stg_path)
+        fact_path = wh.stage("fact_savings_transactions", models.fact_savings_transactions(staged, dim))
+        wh.commit({"dim_users": dim_path, "stg_savings_transactions": stg_path, "fact_savings_transactions": fact_path}, as_of)
+        self._built[("star", as_of)] = True
+
+    def _star_table(self, name: str, schema, as_of: datetime) -> DataFrame:
+        if ("star", as_of) not in self._built:
+            self._build_star(as_of)
+        return self.models_at(as_of).table(name, schema)
+
     def dim_users(self, as_of: datetime = LAST_RUN) -> DataFrame:
-        key = ("dim_users", as_of)
-        if key not in self._built:
-            dim = models.dim_users(self.stg_users(as_of, view=False))
-            self._built[key] = self.models_at(as_of).replace("dim_users", dim, as_of)
-        return self._built[key]
+        return self._star_table("dim_users", schemas.DIM_USERS, as_of)
 
     def stg_savings_plan(self, as_of: datetime = LAST_RUN) -> DataFrame:
         return materialize_view(models.stg_savings_plan(self.raw_plans_at(as_of)), "stg_savings_plan")
 
     def stg_savings_transactions(self, as_of: datetime = LAST_RUN) -> DataFrame:
-        key = ("stg_savings_transactions", as_of)
+        return self._star_table("stg_savings_transactions", schemas.STG_SAVINGS_TRANSACTIONS, as_of)
+
+    def fact(self, as_of: datetime = LAST_RUN) -> DataFrame:
+        return self._star_table("fact_savings_transactions", schemas.FACT_SAVINGS_TRANSACTIONS, as_of)
+
+    # --- incremental models ---------------------------------------------------------------
+    def stg_savings_transactions_incremental(self, first: datetime, second: datetime) -> DataFrame:
+        """Staged transactions built in full at ``first``, then refreshed incrementally at ``second``."""
+        from .incremental import changed_since_target, materialize_incremental
+
+        key = ("stg_incremental", first, second)
         if key not in self._built:
-            stg = models.stg_savings_transactions(self.raw_txns_at(as_of), self.raw_plans_at(as_of))
-            self._built[key] = self.models_at(as_of).replace("stg_savings_transactions", stg, as_of)
+            wh = self.warehouse(f"incremental_{_stamp(first)}_{_stamp(second)}")
+            for ts in (first, second):
+                model = models.stg_savings_transactions(self.raw_txns_at(ts), self.raw_plans_at(ts))
+                result = materialize_incremental(wh, "stg_savings_transactions", model, "txn_id", "updated_at", changed_since_target, committed_at=ts)
+            self._built[key] = result
         return self._built[key]
 
-    def fact(self, as_of: datetime = LAST_RUN) -> DataFrame:
-        key = ("fact", as_of)
+    def fact_incremental(self, first: datetime, second: datetime) -> DataFrame:
+        """The fact built in full at ``first`` (inputs as of then), then refreshed at ``second``."""
+        from .incremental import materialize_incremental, newer_than_target
+
+        key = ("fact_incremental", first, second)
+        if key not in self._built:
+            wh = self.warehouse(f"incremental_{_stamp(first)}_{_stamp(second)}")
+            for ts in (first, second):
+                model = models.fact_savings_transactions(self.stg_savings_transactions(ts), self.dim_users(ts))
+                result = materialize_incremental(wh, "fact_savings_transactions", model, "txn_id", "txn_timestamp", newer_than_target, committed_at=ts)
+            self._built[key] = result
+        return self._built[key]
+
+    # --- parsed documents -----------------------------------------------------------------
+    def parsed_docs(self) -> DataFrame:
+        from .user_documents import parse_lines
+
+        return parse_lines(self.user_docs)
+
+    def winners(self) -> DataFrame:
+        """Winning document per export and user, written once so later steps reuse it."""
+        from .user_documents import winning_documents
+
+        key = ("winners",)
         if key not in self._built:
-            fact = models.fact_savings_transactions(self.stg_savings_transactions(as_of), self.dim_users(as_of))
-            self._built[key] = self.models_at(as_of).replace("fact_savings_transactions", fact, as_of)
+            wh = self.warehouse("documents")
+            path = wh.stage("winning_documents", winning_documents(self.parsed_docs()))
+            self._built[key] = self.spark.read.parquet(path)
         return self._built[key]

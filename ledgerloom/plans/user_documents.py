@@ -38,20 +38,33 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Keeps ``body`` and the parsed top-level object ``doc`` for later steps. A line that is not
     a JSON object gets ``is_object`` false, NULL fields, ``has_state`` false and no extra fields.
+    The projection is staged: each field's JSON type is computed once and then referenced.
     """
-    parsed = lines.select("snapshot_at", "body", docs.parse_object("body").alias("doc"))
-    doc = F.col("doc")
-    landed = [docs.string_field(doc, name).alias(col) for name, col in docs.LANDED_USER_FIELDS.items()]
-    return parsed.select(
-        "snapshot_at",
-        "body",
-        "doc",
-        doc.isNotNull().alias("is_object"),
-        docs.object_id(doc).alias("oid"),
-        docs.document_key(doc).alias("uid"),
-        *landed,
-        F.coalesce(F.array_contains(F.map_keys(doc), F.lit("state")), F.lit(False)).alias("has_state"),
-        F.coalesce(docs.other_keys(doc, _LANDED_KEYS), F.array().cast("array<string>")).alias("extra_fields"),
+    probed = {"id": docs.DOCUMENT_ID, "uid": docs.BUSINESS_KEY, **{col: name for name, col in docs.LANDED_USER_FIELDS.items()}}
+    values = [f"{docs.field_sql('doc', name)} AS _v_{alias}" for alias, name in probed.items()]
+    values.append("try_variant_get(element_at(doc, '_id'), '$[\\'$oid\\']', 'variant') AS _v_oid")
+    types = [f"{docs.json_type_sql(f'_v_{alias}')} AS _t_{alias}" for alias in [*probed, "oid"]]
+
+    def text_if(alias: str, *kinds: str) -> str:
+        allowed = ", ".join(docs.sql_literal(k) for k in kinds)
+        return f"CASE WHEN _t_{alias} IN ({allowed}) THEN {docs.as_text_sql(f'_v_{alias}')} END"
+
+    landed = [f"{text_if(col, 'string')} AS {col}" for col in docs.LANDED_USER_FIELDS.values()]
+    return (
+        lines.selectExpr("snapshot_at", "body", f"{docs.parse_object_sql('body')} AS doc")
+        .selectExpr("*", *values)
+        .selectExpr("*", *types)
+        .selectExpr(
+            "snapshot_at",
+            "body",
+            "doc",
+            "doc IS NOT NULL AS is_object",
+            f"coalesce(CASE WHEN _t_id = 'object' THEN {text_if('oid', 'string')} END, {text_if('id', 'string')}) AS oid",
+            f"{text_if('uid', 'string', 'number')} AS uid",
+            *landed,
+            "coalesce(array_contains(map_keys(doc), 'state'), false) AS has_state",
+            f"coalesce({docs.other_keys_sql('doc', _LANDED_KEYS)}, cast(array() as array<string>)) AS extra_fields",
+        )
     )
 
 
@@ -86,19 +99,15 @@ def winning_documents(parsed: DataFrame) -> DataFrame:
     """Per export and ``Uid``, the winning document with its landed fields and content digest.
 
     Repeated lines and rival documents of one key are resolved by a hash aggregation of
-    ``max(struct(oid, body))``, with map-side combining, so copies never meet in one task.
+    ``max(struct(oid, body, fields))``, with map-side combining, so copies never meet in one
+    task. Only the winners are parsed again, for their digest.
     """
+    fields = list(docs.LANDED_USER_FIELDS.values())
     usable = parsed.where(is_usable())
-    best = usable.groupBy("snapshot_at", "uid").agg(F.max(F.struct("oid", "body")).alias("w"))
-    doc = docs.parse_object(F.col("w.body"))
-    landed = [docs.string_field(doc, name).alias(col) for name, col in docs.LANDED_USER_FIELDS.items()]
-    return best.select(
-        "snapshot_at",
-        "uid",
-        F.col("w.oid").alias("oid"),
-        *landed,
-        docs.record_hash(doc).alias("record_hash"),
-    )
+    best = usable.groupBy("snapshot_at", "uid").agg(F.max(F.struct("oid", "body", *fields)).alias("w"))
+    flat = best.select("snapshot_at", "uid", *[F.col(f"w.{c}").alias(c) for c in ["oid", "body", *fields]])
+    reparsed = flat.select("*", docs.parse_object("body").alias("_doc"))
+    return reparsed.select("snapshot_at", "uid", "oid", *fields, docs.record_hash("_doc").alias("record_hash"))
 
 
 def user_record_hash(user_docs: DataFrame) -> DataFrame:
@@ -192,3 +201,33 @@ def sync_user_documents(
         export = user_docs.where(F.col("snapshot_at") == F.lit(run_ts).cast(schemas.TS))
         sync_user_export(warehouse, export, run_ts, initial_checkpoints)
     return warehouse.table("raw_users", schemas.RAW_USERS)
+
+
+def replay_user_exports(winners: DataFrame, runs) -> DataFrame:
+    """The raw user table that syncing ``runs`` in order produces, computed in one pass.
+
+    For backfills: instead of one sync per export, each user's winning documents (at most one
+    per export) are ordered by export time. ``extracted_at`` is the first export carrying the
+    user, ``updated_at`` the latest export whose digest differs from the previous export that
+    carried it (else the first), and the fields and digest come from the latest document.
+    """
+    from pyspark.sql.window import Window
+
+    stamps = [F.lit(r).cast(schemas.TS) for r in runs]
+    chosen = winners.where(F.col("snapshot_at").isin(*stamps))
+    by_user = Window.partitionBy("uid").orderBy("snapshot_at")
+    prev_hash = F.lag("record_hash").over(by_user)
+    first = F.lag("snapshot_at").over(by_user).isNull()
+    changed = first | prev_hash.isNull() | (prev_hash != F.col("record_hash"))
+    marked = chosen.select("*", F.when(changed, F.col("snapshot_at")).alias("_changed_at"))
+    agg = marked.groupBy("uid").agg(
+        F.min("snapshot_at").alias("extracted_at"),
+        F.max("_changed_at").alias("updated_at"),
+        F.max(F.struct("snapshot_at", "first_name", "last_name", "occupation", "state", "record_hash")).alias("_last"),
+    )
+    return agg.select(
+        "uid",
+        *[F.col(f"_last.{c}").alias(c) for c in ("first_name", "last_name", "occupation", "state", "record_hash")],
+        "extracted_at",
+        "updated_at",
+    )
