@@ -364,3 +364,64 @@ def user_transaction_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_hitter_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.heavy_hitter_plans(_wh(spark, data_dir).fact(LAST_RUN))
+
+
+# --- streaming -------------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, data_dir: str):
+    wh = _wh(spark, data_dir)
+    return wh, wh.warehouse("streams"), f"{wh.root}/_stream_progress"
+
+
+def stream_upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction row-image files merged by key into the raw table as a resumable stream."""
+    from .. import schemas
+    from ..streaming.upserts import stream_upsert
+
+    _, wh, progress = _stream_dirs(spark, data_dir)
+    return stream_upsert(wh, data_dir, schemas.TXN_HISTORY, "txn_id", "raw_savingstransaction", f"{progress}/txn", "txn_history.parquet")
+
+
+def stream_upsert_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan row-image files merged by key into the raw table as a resumable stream."""
+    from .. import schemas
+    from ..streaming.upserts import stream_upsert
+
+    _, wh, progress = _stream_dirs(spark, data_dir)
+    return stream_upsert(wh, data_dir, schemas.PLAN_HISTORY, "plan_id", "raw_savings_plan", f"{progress}/plan", "plan_history.parquet")
+
+
+def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly transaction volume per currency over current images, kept exact per batch."""
+    from ..streaming.monitors import stream_hourly_volume as run
+
+    _, wh, progress = _stream_dirs(spark, data_dir)
+    return run(wh, data_dir, f"{progress}/hourly", "txn_history.parquet")
+
+
+def stream_data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Images received, distinct keys and newest commit per relational source, as a stream."""
+    from ..streaming.monitors import stream_source_freshness
+
+    _, wh, progress = _stream_dirs(spark, data_dir)
+    sources = {
+        "plan_history": (data_dir, "plan_id", "plan_history.parquet"),
+        "txn_history": (data_dir, "txn_id", "txn_history.parquet"),
+    }
+    return stream_source_freshness(wh, sources, progress)
+
+
+def stream_user_document_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-document exports synced into the raw user table as they arrive."""
+    from ..streaming.documents import stream_user_document_sync as run
+
+    base, wh, progress = _stream_dirs(spark, data_dir)
+    return run(wh, data_dir, f"{progress}/documents", base.cdc_metadata, "user_docs.parquet")
+
+
+def stream_windowed_volume_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly volume per currency with a one-day event-time watermark (late rows dropped)."""
+    from ..streaming.monitors import windowed_volume_with_watermark
+
+    _, wh, progress = _stream_dirs(spark, data_dir)
+    return windowed_volume_with_watermark(spark, data_dir, f"{wh.root}/windowed_volume", f"{progress}/windowed", "txn_history.parquet")

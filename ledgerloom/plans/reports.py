@@ -153,7 +153,12 @@ def plan_running_net(fact: DataFrame) -> DataFrame:
     signed = F.when(F.col("side") == "buy", value).otherwise(-value)
     counted = fact.where(F.col("side").isin("buy", "sell") & value.isNotNull())
     daily = counted.groupBy("plan_id", "transaction_date").agg(F.sum(signed).cast(NGN_SUM).alias("day_net"))
-    running = Window.partitionBy("plan_id").orderBy("transaction_date").rowsBetween(Window.unboundedPreceding, 0)
+    # Rows without a date are not "up to" any date: they run as their own sequence.
+    running = (
+        Window.partitionBy("plan_id", F.col("transaction_date").isNull())
+        .orderBy("transaction_date")
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
     return daily.withColumn("cumulative_net", F.sum("day_net").over(running).cast(NGN_SUM))
 
 

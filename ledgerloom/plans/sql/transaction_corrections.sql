@@ -3,6 +3,6 @@ WITH v AS (SELECT DISTINCT * FROM txn_history),
 per AS (
   SELECT txn_id, count(*) AS versions,
          count(DISTINCT coalesce(CAST(amount AS VARCHAR), '<null>')) AS amounts,
-         arg_min(amount, committed_at) AS first_amount, arg_max(amount, committed_at) AS final_amount
+         list(amount ORDER BY committed_at)[1] AS first_amount, list(amount ORDER BY committed_at DESC)[1] AS final_amount
   FROM v GROUP BY txn_id)
 SELECT txn_id, versions, first_amount, final_amount FROM per WHERE amounts >= 2
