@@ -143,6 +143,11 @@ def sync_user_export(
     table and both become current in one commit. An empty export leaves the checkpoint alone.
     """
     spark = warehouse.spark
+    if export_lines.isEmpty():
+        stats = {"run_ts": run_ts, "fetched": 0, "unusable": 0, "inserted": 0, "updated": 0, "unchanged": 0}
+        log = warehouse.table("user_sync_runs", RUN_STATS).unionByName(spark.createDataFrame([stats], RUN_STATS))
+        warehouse.commit({"user_sync_runs": warehouse.stage("user_sync_runs", log.coalesce(1))}, run_ts)
+        return stats
     lines = Observation("export_lines")
     parsed = parse_lines(export_lines)
     parsed = parsed.observe(
@@ -177,11 +182,10 @@ def sync_user_export(
                 stamp.alias("updated_at"),
             )
             versions["raw_users"] = warehouse.stage("raw_users", upsert_preserving(raw, changes, "uid", keep=["extracted_at"]))
-        if stats["fetched"] > 0:
-            checkpoints = cdc.record_checkpoint(
-                current_checkpoints(warehouse, initial_checkpoints), cdc.USERS_SOURCE, stats["fetched"], run_ts
-            )
-            versions["cdc_metadata"] = warehouse.stage("cdc_metadata", checkpoints)
+        checkpoints = cdc.record_checkpoint(
+            current_checkpoints(warehouse, initial_checkpoints), cdc.USERS_SOURCE, stats["fetched"], run_ts
+        )
+        versions["cdc_metadata"] = warehouse.stage("cdc_metadata", checkpoints.coalesce(1))
         log = warehouse.table("user_sync_runs", RUN_STATS).unionByName(spark.createDataFrame([stats], RUN_STATS))
         versions["user_sync_runs"] = warehouse.stage("user_sync_runs", log.coalesce(1))
         warehouse.commit(versions, run_ts)
