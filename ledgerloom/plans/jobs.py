@@ -425,3 +425,14 @@ def stream_windowed_volume_with_watermark(spark: SparkSession, data_dir: str) ->
 
     _, wh, progress = _stream_dirs(spark, data_dir)
     return windowed_volume_with_watermark(spark, data_dir, f"{wh.root}/windowed_volume", f"{progress}/windowed", "txn_history.parquet")
+
+
+# --- end-to-end ------------------------------------------------------------------------------
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled refresh at every run (incremental models), with the data-test report per run."""
+    from .refresh import refresh_warehouse as run
+
+    wh = _wh(spark, data_dir)
+    target = wh.warehouse("refresh")
+    return run(target, wh.user_docs, wh.plan_history, wh.txn_history, list(SYNC_RUNS), wh.cdc_metadata)
