@@ -27,9 +27,47 @@ def _stamp(ts: datetime) -> str:
     return ts.strftime("%Y%m%d%H%M%S")
 
 
+SOURCE_TABLES = ("user_docs", "plan_history", "txn_history", "cdc_metadata")
+
+
+def source_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the source files (paths, sizes, modification times) of a data folder.
+
+    Listed with Spark's binary-file source without reading file contents, and reduced to one
+    row, so it costs one small job whatever the number of files.
+    """
+    names = "|".join(SOURCE_TABLES)
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(data_dir)
+        .select("path", "length", "modificationTime")
+        .where(F.col("path").rlike(f"/({names})\\.parquet"))
+    )
+    row = files.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("length").alias("bytes"),
+        F.max("modificationTime").alias("latest"),
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h"),
+    ).first()
+    import hashlib
+
+    return hashlib.md5(f"{data_dir}|{row.n}|{row.bytes}|{row.latest}|{row.h}".encode()).hexdigest()
+
+
 class SavingsWarehouse:
     """Sources of one data folder and the warehouse built from them."""
 
+    @classmethod
+    def materialized(cls, spark: SparkSession, data_dir: str) -> SavingsWarehouse:
+        """The warehouse whose models were built from the current source files, reused across
+        jobs: reports read the materialized star schema instead of rebuilding it. A change to
+        any source file gives a new fingerprint and so a fresh build."""
+        from ..session import shared_dir
+
+        root = f"{shared_dir(spark)}/ledgerloom/materialized/{source_fingerprint(spark, data_dir)}"
+        return cls(spark, data_dir, root=root)
+
     def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None, runs=SYNC_RUNS):
         apply_settings(spark)
         self.spark = spark
@@ -122,6 +160,8 @@ class SavingsWarehouse:
         from .user_documents import replay_user_exports
 
         key = ("replayed_users", as_of)
+        if key not in self._built and self.models_at(as_of).has("raw_users"):
+            self._built[key] = self.models_at(as_of).table("raw_users", schemas.RAW_USERS)
         if key not in self._built:
             wanted = runs_up_to(as_of, self.runs)
             raw = replay_user_exports(self.winners(), wanted)
@@ -146,7 +186,7 @@ class SavingsWarehouse:
         self._built[("star", as_of)] = True
 
     def _star_table(self, name: str, schema, as_of: datetime) -> DataFrame:
-        if ("star", as_of) not in self._built:
+        if ("star", as_of) not in self._built and not self.models_at(as_of).has("fact_savings_transactions"):
             self._build_star(as_of)
         return self.models_at(as_of).table(name, schema)
 
@@ -170,9 +210,14 @@ class SavingsWarehouse:
         key = ("stg_incremental", first, second)
         if key not in self._built:
             wh = self.warehouse(f"incremental_{_stamp(first)}_{_stamp(second)}")
+            done = "stg_savings_transactions_sequence_done"
+            if wh.has(done):
+                self._built[key] = wh.table("stg_savings_transactions")
+                return self._built[key]
             for ts in (first, second):
                 model = models.stg_savings_transactions(self.raw_txns_at(ts), self.raw_plans_at(ts))
                 result = materialize_incremental(wh, "stg_savings_transactions", model, "txn_id", "updated_at", changed_since_target, committed_at=ts)
+            wh.commit({done: wh.path("stg_savings_transactions")})
             self._built[key] = result
         return self._built[key]
 
@@ -183,9 +228,14 @@ class SavingsWarehouse:
         key = ("fact_incremental", first, second)
         if key not in self._built:
             wh = self.warehouse(f"incremental_{_stamp(first)}_{_stamp(second)}")
+            done = "fact_savings_transactions_sequence_done"
+            if wh.has(done):
+                self._built[key] = wh.table("fact_savings_transactions")
+                return self._built[key]
             for ts in (first, second):
                 model = models.fact_savings_transactions(self.stg_savings_transactions(ts), self.dim_users(ts))
                 result = materialize_incremental(wh, "fact_savings_transactions", model, "txn_id", "txn_timestamp", newer_than_target, committed_at=ts)
+            wh.commit({done: wh.path("fact_savings_transactions")})
             self._built[key] = result
         return self._built[key]
 
@@ -200,8 +250,11 @@ class SavingsWarehouse:
         from .user_documents import winning_documents
 
         key = ("winners",)
+        wh = self.warehouse("documents")
+        if key not in self._built and wh.has("winning_documents"):
+            self._built[key] = wh.table("winning_documents")
         if key not in self._built:
-            wh = self.warehouse("documents")
             path = wh.stage("winning_documents", winning_documents(self.parsed_docs()))
+            wh.commit({"winning_documents": path})
             self._built[key] = self.spark.read.parquet(path)
         return self._built[key]

@@ -22,9 +22,15 @@ from .table_sync import PLANS, SYNC_LOG, TRANSACTIONS, missed_changes
 
 
 def _wh(spark: SparkSession, data_dir: str) -> SavingsWarehouse:
+    """A fresh warehouse: the job runs its syncs and builds its models from scratch."""
     return SavingsWarehouse(spark, data_dir)
 
 
+def _built(spark: SparkSession, data_dir: str) -> SavingsWarehouse:
+    """The warehouse materialized from the current source files, for reports over the models."""
+    return SavingsWarehouse.materialized(spark, data_dir)
+
+
 # --- syncs ---------------------------------------------------------------------------------
 
 def sync_user_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,17 +139,17 @@ def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_fact_incremental_vs_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = _wh(spark, data_dir)
+    wh = _built(spark, data_dir)
     return incremental.reconcile(wh.fact_incremental(PREVIOUS_RUN, LAST_RUN), wh.fact(LAST_RUN), "txn_id")
 
 
 def stale_transaction_owners(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = _wh(spark, data_dir)
+    wh = _built(spark, data_dir)
     return incremental.stale_owners(wh.stg_savings_transactions_incremental(PREVIOUS_RUN, LAST_RUN), wh.plan_source(LAST_RUN))
 
 
 def orphaned_fact_user_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = _wh(spark, data_dir)
+    wh = _built(spark, data_dir)
     return incremental.orphaned_user_keys(wh.fact_incremental(PREVIOUS_RUN, LAST_RUN), wh.dim_users(LAST_RUN))
 
 
@@ -161,7 +167,7 @@ def validate_user_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_record_hash(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wh(spark, data_dir).winners().select("snapshot_at", "uid", "record_hash")
+    return _built(spark, data_dir).winners().select("snapshot_at", "uid", "record_hash")
 
 
 def duplicate_uid_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,25 +179,25 @@ def user_document_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hard_deleted_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.hard_deleted_users(_wh(spark, data_dir).winners(), list(SYNC_RUNS))
+    return audits.hard_deleted_users(_built(spark, data_dir).winners(), list(SYNC_RUNS))
 
 
 def user_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_history.user_field_changes(_wh(spark, data_dir).winners())
+    return user_history.user_field_changes(_built(spark, data_dir).winners())
 
 
 def user_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_history.user_history_scd2(_wh(spark, data_dir).winners())
+    return user_history.user_history_scd2(_built(spark, data_dir).winners())
 
 
 def fact_with_historical_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = _wh(spark, data_dir)
+    wh = _built(spark, data_dir)
     history = user_history.user_history_scd2(wh.winners())
     return user_history.fact_with_historical_user(wh.stg_savings_transactions(LAST_RUN), history)
 
 
 def users_without_plans(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = _wh(spark, data_dir)
+    wh = _built(spark, data_dir)
     return audits.users_without_plans(wh.winners(), wh.plan_source(LAST_RUN), LAST_RUN)
 
 
@@ -273,16 +279,16 @@ def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reports on the star schema ---------------------------------------------------------------
 
 def _fact_dim(spark, data_dir):
-    wh = _wh(spark, data_dir)
+    wh = _built(spark, data_dir)
     return wh, wh.fact(LAST_RUN), wh.dim_users(LAST_RUN)
 
 
 def active_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.active_users_daily(_wh(spark, data_dir).fact(LAST_RUN))
+    return reports.active_users_daily(_built(spark, data_dir).fact(LAST_RUN))
 
 
 def approx_active_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_active_users_daily(_wh(spark, data_dir).fact(LAST_RUN))
+    return reports.approx_active_users_daily(_built(spark, data_dir).fact(LAST_RUN))
 
 
 def approx_distinct_users_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,19 +297,19 @@ def approx_distinct_users_by_state(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def amount_percentiles_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.amount_percentiles_by_currency(_wh(spark, data_dir).fact(LAST_RUN))
+    return reports.amount_percentiles_by_currency(_built(spark, data_dir).fact(LAST_RUN))
 
 
 def currency_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.currency_mix_monthly(_wh(spark, data_dir).fact(LAST_RUN))
+    return reports.currency_mix_monthly(_built(spark, data_dir).fact(LAST_RUN))
 
 
 def daily_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_fx_rates(_wh(spark, data_dir).fact(LAST_RUN))
+    return reports.daily_fx_rates(_built(spark, data_dir).fact(LAST_RUN))
 
 
 def daily_transaction_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_transaction_volume(_wh(spark, data_dir).fact(LAST_RUN))
+    return reports.daily_transaction_volume(_built(spark, data_dir).fact(LAST_RUN))
 
 
 def monthly_volume_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,17 +323,17 @@ def occupation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = _wh(spark, data_dir)
+    wh = _built(spark, data_dir)
     return reports.plan_activity(wh.stg_savings_plan(LAST_RUN), wh.fact(LAST_RUN))
 
 
 def plan_goal_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = _wh(spark, data_dir)
+    wh = _built(spark, data_dir)
     return reports.plan_goal_progress(wh.stg_savings_plan(LAST_RUN), wh.fact(LAST_RUN))
 
 
 def plan_running_net(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.plan_running_net(_wh(spark, data_dir).fact(LAST_RUN))
+    return reports.plan_running_net(_built(spark, data_dir).fact(LAST_RUN))
 
 
 def rolling_7day_volume_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,7 +347,7 @@ def state_occupation_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_plans_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_plans_by_volume(_wh(spark, data_dir).fact(LAST_RUN))
+    return reports.top_plans_by_volume(_built(spark, data_dir).fact(LAST_RUN))
 
 
 def top_users_by_volume_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,20 +356,20 @@ def top_users_by_volume_per_state(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def user_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.user_cohorts(_wh(spark, data_dir).fact(LAST_RUN))
+    return reports.user_cohorts(_built(spark, data_dir).fact(LAST_RUN))
 
 
 def user_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = _wh(spark, data_dir)
+    wh = _built(spark, data_dir)
     return reports.user_engagement(wh.dim_users(LAST_RUN), wh.stg_savings_plan(LAST_RUN), wh.fact(LAST_RUN))
 
 
 def user_transaction_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.user_transaction_sessions(_wh(spark, data_dir).fact(LAST_RUN))
+    return reports.user_transaction_sessions(_built(spark, data_dir).fact(LAST_RUN))
 
 
 def heavy_hitter_plans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.heavy_hitter_plans(_wh(spark, data_dir).fact(LAST_RUN))
+    return reports.heavy_hitter_plans(_built(spark, data_dir).fact(LAST_RUN))
 
 
 # --- streaming -------------------------------------------------------------------------------
