@@ -25,6 +25,12 @@ def read_watermark(checkpoints: DataFrame, source: str) -> datetime:
     return row.w if row is not None and row.w is not None else EPOCH
 
 
+def read_watermarks(checkpoints: DataFrame) -> dict:
+    """Every source's last extraction time in one small read (one row per source)."""
+    rows = checkpoints.groupBy("source_name").agg(F.max("last_extracted_timestamp").alias("w")).collect()
+    return {r.source_name: r.w for r in rows}
+
+
 def extract_changes(df: DataFrame, since, updated_col: str = "updated_at", deleted_col: str = "deleted_at") -> DataFrame:
     """Rows stamped strictly after ``since`` by update or soft delete; NULL stamps never match.
 

@@ -52,7 +52,26 @@ def source_fingerprint(spark: SparkSession, data_dir: str) -> str:
     ).first()
     import hashlib
 
-    return hashlib.md5(f"{data_dir}|{row.n}|{row.bytes}|{row.latest}|{row.h}".encode()).hexdigest()
+    return hashlib.md5(f"{code_version()}|{data_dir}|{row.n}|{row.bytes}|{row.latest}|{row.h}".encode()).hexdigest()
+
+
+_CODE_VERSION: list[str] = []
+
+
+def code_version() -> str:
+    """A digest of this package's code and SQL, so models built by other code are never reused."""
+    if not _CODE_VERSION:
+        import hashlib
+        from pathlib import Path
+
+        digest = hashlib.md5()
+        package = Path(__file__).resolve().parent.parent
+        for path in sorted(package.rglob("*")):
+            if path.suffix in (".py", ".sql"):
+                digest.update(path.relative_to(package).as_posix().encode())
+                digest.update(path.read_bytes())
+        _CODE_VERSION.append(digest.hexdigest())
+    return _CODE_VERSION[0]
 
 
 class SavingsWarehouse:

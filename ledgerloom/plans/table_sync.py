@@ -53,26 +53,41 @@ def source_as_of(history: DataFrame, key: str, as_of: datetime) -> DataFrame:
     return latest_per_key(history, key, "committed_at", as_of).drop("committed_at")
 
 
+def changed_as_of(history: DataFrame, key: str, as_of: datetime, since: datetime) -> DataFrame:
+    """Source rows as of ``as_of`` stamped strictly after ``since``, rebuilt from row images.
+
+    The change filter is pushed into the scan to find candidate keys (a key's latest image can
+    only pass the filter if one of its images does); the latest image is then rebuilt for
+    those keys alone, so a run's work follows its delta rather than the whole history.
+    """
+    cut = history.where(F.col("committed_at") <= F.lit(as_of).cast(schemas.TS))
+    candidates = cdc.extract_changes(cut, since).select(key).distinct()
+    latest = latest_per_key(cut.join(candidates, key, "left_semi"), key, "committed_at", as_of)
+    return cdc.extract_changes(latest, since).drop("committed_at")
+
+
 def sync_tables(
     warehouse: Warehouse,
-    readers: dict[str, Callable[[datetime], DataFrame]],
+    readers: dict[str, Callable[[datetime, datetime], DataFrame]],
     tables: list[CapturedTable],
     run_ts: datetime,
     initial_checkpoints: DataFrame | None = None,
 ) -> list[tuple]:
     """One scheduled run over ``tables``; returns one checkpoint row per table.
 
-    ``readers[source_name](run_ts)`` returns the source rows as of the run; the change filter
-    is applied on top of it, so a JDBC or Parquet reader receives it as a pushed filter.
+    ``readers[source_name](run_ts, since)`` returns the source rows as of the run stamped after
+    the watermark ``since`` - for a JDBC source, ``extract_changes(scan_jdbc(...), since)``,
+    whose two comparisons Spark pushes into the source query.
     """
     checkpoints = current_checkpoints(warehouse, initial_checkpoints)
     versions: dict[str, str] = {}
     persisted = []
     log_rows = []
+    marks = cdc.read_watermarks(checkpoints)
     try:
         for table in tables:
-            since = cdc.read_watermark(checkpoints, table.source_name)
-            delta = cdc.extract_changes(readers[table.source_name](run_ts), since).persist()
+            since = marks.get(table.source_name) or cdc.EPOCH
+            delta = readers[table.source_name](run_ts, since).persist()
             persisted.append(delta)
             extracted = delta.count()
             if extracted:
@@ -93,17 +108,17 @@ def sync_tables(
             df.unpersist()
 
 
-def history_readers(plan_history: DataFrame, txn_history: DataFrame) -> dict[str, Callable[[datetime], DataFrame]]:
-    """Readers that rebuild each source table as of a run from its row images."""
+def history_readers(plan_history: DataFrame, txn_history: DataFrame) -> dict[str, Callable[[datetime, datetime], DataFrame]]:
+    """Readers of the changed source rows as of a run, rebuilt from the row images."""
     return {
-        PLANS.source_name: lambda ts: source_as_of(plan_history, PLANS.key, ts),
-        TRANSACTIONS.source_name: lambda ts: source_as_of(txn_history, TRANSACTIONS.key, ts),
+        PLANS.source_name: lambda ts, since: changed_as_of(plan_history, PLANS.key, ts, since),
+        TRANSACTIONS.source_name: lambda ts, since: changed_as_of(txn_history, TRANSACTIONS.key, ts, since),
     }
 
 
 def run_schedule(
     warehouse: Warehouse,
-    readers: dict[str, Callable[[datetime], DataFrame]],
+    readers: dict[str, Callable[[datetime, datetime], DataFrame]],
     tables: list[CapturedTable],
     runs,
     initial_checkpoints: DataFrame | None = None,
