@@ -131,6 +131,13 @@ class SavingsWarehouse:
         """The raw user table after the scheduled user syncs up to ``as_of``."""
         wanted = runs_up_to(as_of, self.runs)
         wh = self.user_sync
+        if not self._user_runs_done and wh.has("user_sync_runs"):
+            # Resume: the run log (one row per run) names the table each run left behind.
+            from .user_documents import RUN_STATS
+
+            for row in wh.table("user_sync_runs", RUN_STATS).orderBy("run_ts").collect():
+                self._user_runs_done.append(row.run_ts)
+                self._raw_users_after[row.run_ts] = row.raw_users_path
         for run_ts in wanted:
             if run_ts in self._user_runs_done:
                 continue
@@ -165,7 +172,14 @@ class SavingsWarehouse:
         key = ("table_sync",)
         if key not in self._built:
             wh = self.warehouse("table_sync")
-            run_schedule(wh, history_readers(self.plan_history, self.txn_history), [PLANS, TRANSACTIONS], self.runs, self.cdc_metadata)
+            done = set()
+            if wh.has("sync_log"):
+                from .table_sync import SYNC_LOG
+
+                # Resume after the last run the log records (a handful of rows).
+                done = {r.run_ts for r in wh.table("sync_log", SYNC_LOG).select("run_ts").distinct().collect()}
+            pending = [r for r in self.runs if not done or r > max(done)]
+            run_schedule(wh, history_readers(self.plan_history, self.txn_history), [PLANS, TRANSACTIONS], pending, self.cdc_metadata)
             self._built[key] = wh
         return self._built[key]
 

@@ -40,14 +40,14 @@ def sync_user_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_sync_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user-sync run: lines fetched and unusable, users inserted, updated and unchanged."""
-    wh = _wh(spark, data_dir)
+    wh = _built(spark, data_dir)
     wh.raw_users(LAST_RUN)
-    return wh.user_sync.table("user_sync_runs", user_documents.RUN_STATS)
+    return wh.user_sync.table("user_sync_runs", user_documents.RUN_STATS).select(*user_documents.RUN_STAT_COLUMNS)
 
 
 def classify_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert, update or unchanged for each user of the newest export against stored hashes."""
-    wh = _wh(spark, data_dir)
+    wh = _built(spark, data_dir)
     stored = wh.raw_users(PREVIOUS_RUN)
     newest = wh.winners().where(F.col("snapshot_at") == F.lit(LAST_RUN).cast("timestamp_ntz"))
     return cdc.classify_changes(newest, stored, "uid").select("uid", "change")
@@ -77,7 +77,7 @@ def seed_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_backdated_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source transactions the timestamp watermark missed (absent or stale in the raw table)."""
-    wh = _wh(spark, data_dir)
+    wh = _built(spark, data_dir)
     raw = wh.table_sync().table(TRANSACTIONS.raw_table, TRANSACTIONS.schema)
     source = wh.txn_source(LAST_RUN)
     return missed_changes(raw, source, "txn_id", [c for c in source.columns])
@@ -85,7 +85,7 @@ def missed_backdated_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest extraction time and its age for each raw table (a view)."""
-    wh = _wh(spark, data_dir)
+    wh = _built(spark, data_dir)
     synced = wh.table_sync()
     tables = {
         "raw_users": wh.raw_users(LAST_RUN),
@@ -127,7 +127,7 @@ def fact_savings_transactions_incremental(spark: SparkSession, data_dir: str) ->
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared data tests over the models built as of the last run."""
-    wh = _wh(spark, data_dir)
+    wh = _built(spark, data_dir)
     tables = {
         "stg_users": wh.stg_users(LAST_RUN),
         "stg_savings_plan": wh.stg_savings_plan(LAST_RUN),

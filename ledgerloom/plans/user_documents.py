@@ -30,7 +30,9 @@ RUN_STATS = schemas._schema(
     ("inserted", schemas.LongType(), True),
     ("updated", schemas.LongType(), True),
     ("unchanged", schemas.LongType(), True),
+    ("raw_users_path", schemas.STR, True),
 )
+RUN_STAT_COLUMNS = ["run_ts", "fetched", "unusable", "inserted", "updated", "unchanged"]
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -145,6 +147,7 @@ def sync_user_export(
     spark = warehouse.spark
     if export_lines.isEmpty():
         stats = {"run_ts": run_ts, "fetched": 0, "unusable": 0, "inserted": 0, "updated": 0, "unchanged": 0}
+        stats["raw_users_path"] = warehouse.path("raw_users")
         log = warehouse.table("user_sync_runs", RUN_STATS).unionByName(spark.createDataFrame([stats], RUN_STATS))
         warehouse.commit({"user_sync_runs": warehouse.stage("user_sync_runs", log.coalesce(1))}, run_ts)
         return stats
@@ -186,6 +189,7 @@ def sync_user_export(
             current_checkpoints(warehouse, initial_checkpoints), cdc.USERS_SOURCE, stats["fetched"], run_ts
         )
         versions["cdc_metadata"] = warehouse.stage("cdc_metadata", checkpoints.coalesce(1))
+        stats["raw_users_path"] = versions.get("raw_users") or warehouse.path("raw_users")
         log = warehouse.table("user_sync_runs", RUN_STATS).unionByName(spark.createDataFrame([stats], RUN_STATS))
         versions["user_sync_runs"] = warehouse.stage("user_sync_runs", log.coalesce(1))
         warehouse.commit(versions, run_ts)

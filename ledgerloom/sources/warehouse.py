@@ -42,9 +42,17 @@ class Warehouse:
     def catalog_path(self) -> str:
         return f"{self.root}/_catalog"
 
+    def _exists(self, path: str) -> bool:
+        """Whether a path exists, asked of the session's Hadoop file system."""
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
     def _load(self) -> dict[str, str]:
         if self._current is None:
             self._current = {}
+            if not self._exists(self.catalog_path):
+                return self._current
             try:
                 catalog = self.spark.read.schema(CATALOG_SCHEMA).parquet(self.catalog_path)
                 latest = catalog.groupBy("table_name").agg(F.max(F.struct("commit_seq", "path")).alias("v"))
