@@ -33,6 +33,16 @@ def month_name(c) -> Column:
     return F.date_format(_col(c), "MMM")
 
 
+def date_names(c) -> list[Column]:
+    """Padded weekday name and three-letter month name."""
+    return [day_name(c).alias("day_name"), month_name(c).alias("month_name")]
+
+
+def staleness(ts, as_of) -> Column:
+    """Interval from a timestamp to ``as_of`` (day-time interval)."""
+    return F.lit(as_of).cast("timestamp_ntz") - _col(ts)
+
+
 def event_date(c) -> Column:
     """Calendar date of a timestamp."""
     return F.to_date(_col(c))

@@ -26,6 +26,11 @@ def clean_text(c, case: str | None = None, trim: bool = True) -> Column:
     return out
 
 
+def first_non_null(*cols) -> Column:
+    """The first non-NULL value (``COALESCE``)."""
+    return F.coalesce(*[_col(c) for c in cols])
+
+
 def title_case(c) -> Column:
     """Title case: trim spaces, lower-case, then upper-case the first character of each word.
 

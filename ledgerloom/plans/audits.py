@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ..functions.dates import hours_between, micros_between, month_start, seconds_between
 from ..functions.documents import json_type
 from ..operators.merge import patch_by_key
-from ..operators.ordering import number_rows, previous_in_order
+from ..operators.ordering import previous_in_order
+from ..operators.relational import order_changes, take_matching
 from ..operators.snapshot import latest_per_key
 from .user_documents import is_usable, parse_lines
 
@@ -191,15 +192,15 @@ def soft_delete_summary(plan_source: DataFrame, txn_source: DataFrame) -> DataFr
 
 def take_active_plans(plan_source: DataFrame, n: int = 50) -> DataFrame:
     """Up to ``n`` active, undeleted plans in plan-id order (the change simulator's targets)."""
-    active = plan_source.where((F.col("status") == "active") & F.col("deleted_at").isNull())
-    return active.orderBy("plan_id").limit(n).select("plan_id", "customer_uid", "start_date")
+    active = (F.col("status") == "active") & F.col("deleted_at").isNull()
+    return take_matching(plan_source, active, n, ["plan_id"]).select("plan_id", "customer_uid", "start_date")
 
 
 def order_change_batch(txn_source: DataFrame, since: datetime) -> DataFrame:
     """The change batch after ``since``, numbered by change stamp (update, else delete), then id."""
     ts = F.lit(since).cast("timestamp_ntz")
     batch = txn_source.where((F.col("updated_at") > ts) | (F.col("deleted_at") > ts)).select("txn_id", "updated_at", "deleted_at")
-    return number_rows(batch, [F.coalesce("updated_at", "deleted_at").asc_nulls_last(), F.col("txn_id").asc()])
+    return order_changes(batch, "txn_id")
 
 
 def plan_owner_reassignments(plan_history: DataFrame) -> DataFrame:

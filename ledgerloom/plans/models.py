@@ -12,10 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions.dates import date_parts, date_spine, day_name, event_date, month_name, staleness_seconds
+from ..functions.dates import date_names, date_parts, date_spine, event_date, staleness_seconds
 from ..functions.keys import surrogate_key
-from ..functions.text import clean_text, title_case
+from ..functions.text import clean_text, first_non_null, title_case
 from ..operators.cdc import EPOCH, extract_changes
+from ..operators.relational import (
+    drop_soft_deleted,
+    flag_soft_deleted,
+    lookup_surrogate_key,
+    project_rename,
+    require_key,
+    union_all,
+)
 from ..operators.snapshot import previous_value
 from .schedule import CALENDAR_END, CALENDAR_START
 from .table_sync import source_as_of
@@ -33,13 +41,13 @@ def raw_at(history: DataFrame, key: str, as_of: datetime) -> DataFrame:
 def stg_users(raw_users: DataFrame) -> DataFrame:
     """Staged users: title-cased names, lower-cased occupation, upper-cased region name
     (``state_code``) and the record time (update time, else extraction time)."""
-    return raw_users.where(F.col("uid").isNotNull()).select(
+    return require_key(raw_users, "uid").select(
         F.col("uid").alias("user_id"),
         title_case("first_name").alias("first_name"),
         title_case("last_name").alias("last_name"),
         clean_text("occupation", "lower").alias("occupation"),
         clean_text("state", "upper").alias("state_code"),
-        F.coalesce("updated_at", "extracted_at").alias("record_timestamp"),
+        first_non_null("updated_at", "extracted_at").alias("record_timestamp"),
     )
 
 
@@ -58,7 +66,7 @@ def dim_users(stg: DataFrame) -> DataFrame:
         "last_name",
         "occupation",
         "state_code",
-        F.coalesce(prev, F.col("record_timestamp")).alias("effective_start_date"),
+        first_non_null(prev, "record_timestamp").alias("effective_start_date"),
         F.to_date(F.lit(OPEN_END)).alias("effective_end_date"),
         F.lit(True).alias("is_current"),
     )
@@ -81,19 +89,10 @@ def dim_users_unique(stg: DataFrame) -> DataFrame:
 
 def stg_savings_plan(raw_plans: DataFrame) -> DataFrame:
     """Staged live plans (a NULL ``deleted_at``, whatever the status), owner and type renamed."""
-    return raw_plans.where(F.col("deleted_at").isNull()).select(
-        "plan_id",
-        F.col("customer_uid").alias("user_id"),
-        F.col("product_type").alias("plan_type"),
-        F.col("amount").alias("target_amount"),
-        "start_date",
-        "end_date",
-        "frequency",
-        "status",
-        "created_at",
-        "updated_at",
-        "extracted_at",
-    )
+    columns = ["plan_id", "customer_uid", "product_type", "amount", "start_date", "end_date", "frequency", "status",
+               "created_at", "updated_at", "extracted_at"]
+    renames = {"customer_uid": "user_id", "product_type": "plan_type", "amount": "target_amount"}
+    return project_rename(drop_soft_deleted(raw_plans), columns, renames)
 
 
 def attach_plan_owner(txns: DataFrame, plans: DataFrame) -> DataFrame:
@@ -117,15 +116,14 @@ def stg_savings_transactions(raw_txns: DataFrame, raw_plans: DataFrame) -> DataF
         "txn_timestamp",
         "updated_at",
         "deleted_at",
-        F.col("deleted_at").isNotNull().alias("is_deleted"),
+        flag_soft_deleted("deleted_at").alias("is_deleted"),
     )
 
 
 def fact_savings_transactions(stg_txns: DataFrame, dim: DataFrame) -> DataFrame:
     """The transaction fact: live staged transactions with the current user key and the date."""
     live = stg_txns.where(~F.col("is_deleted"))
-    users = dim.where(F.col("is_current")).select("user_id", "user_key")
-    joined = live.join(users, "user_id", "left")
+    joined = lookup_surrogate_key(live, dim, "user_id", "user_key")
     return joined.select(
         "txn_id",
         "user_key",
@@ -142,7 +140,7 @@ def fact_savings_transactions(stg_txns: DataFrame, dim: DataFrame) -> DataFrame:
 def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
     """Calendar: one row per day with year, month, day, padded weekday name and month name."""
     days = date_spine(spark, start, end)
-    return days.select("date_day", *date_parts("date_day"), day_name("date_day").alias("day_name"), month_name("date_day").alias("month_name"))
+    return days.select("date_day", *date_parts("date_day"), *date_names("date_day"))
 
 
 def table_freshness(df: DataFrame, name: str, as_of: datetime) -> DataFrame:
@@ -157,8 +155,4 @@ def table_freshness(df: DataFrame, name: str, as_of: datetime) -> DataFrame:
 
 def data_freshness(tables: dict[str, DataFrame], as_of: datetime) -> DataFrame:
     """One freshness row per raw table, in the given order. No threshold is applied."""
-    rows = [table_freshness(df, name, as_of) for name, df in tables.items()]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    return union_all(*[table_freshness(df, name, as_of) for name, df in tables.items()])

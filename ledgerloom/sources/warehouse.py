@@ -117,3 +117,8 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
 def append_rows(df: DataFrame, path: str) -> None:
     """Bulk append to a Parquet table."""
     df.write.mode("append").parquet(path)
+
+
+def materialize_table(warehouse: Warehouse, name: str, df: DataFrame, committed_at: datetime | None = None) -> DataFrame:
+    """Replace a table's contents (a table model, or truncate-then-load)."""
+    return warehouse.replace(name, df, committed_at)
