@@ -47,9 +47,10 @@ def previous_in_order(df: DataFrame, keys: list[str], order_cols: list[str], val
     sort = [*keys, *order_cols]
     ranged = df.repartitionByRange(*_cols(sort)).withColumn("_part", F.spark_partition_id())
     w = Window.partitionBy("_part", *keys).orderBy(*_cols(order_cols))
-    carry = [*order_cols, *value_cols]
+    carry = [*order_cols, *[c for c in value_cols if c not in order_cols]]
     local = ranged.withColumn("_prev", F.lag(F.struct(*_cols(carry))).over(w))
-    last = ranged.groupBy("_part").agg(F.max(F.struct(*_cols(sort), *_cols(value_cols))).alias("_last"))
+    extra = [c for c in value_cols if c not in sort]
+    last = ranged.groupBy("_part").agg(F.max(F.struct(*_cols(sort), *_cols(extra))).alias("_last"))
     edges = last.select(
         "_part", F.lag("_last").over(Window.orderBy("_part")).alias("_edge")
     )
@@ -80,3 +81,44 @@ def top_n_per_group(df: DataFrame, group_cols: list[str], order_cols: list, n: i
     survivors = first.where(F.col("_r") <= n).drop("_r", "_bucket")
     ranked = survivors.withColumn(rank_name, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order)).cast("int"))
     return ranked.where(F.col(rank_name) <= n)
+
+
+def fill_forward(df: DataFrame, keys: list[str], order_cols: list[str], value_col: str, name: str) -> DataFrame:
+    """Adds ``name``: the last non-NULL ``value_col`` of the same key up to each row in order.
+
+    Rows must be unique in (keys, order_cols). Range-partitioned on (keys, order_cols); a
+    partition's first key takes its carried-in value from the last valued row of the earlier
+    partitions (one summary row per partition, broadcast), so a key spanning many partitions
+    is filled without gathering it in one task.
+    """
+    sort = [*keys, *order_cols]
+    ranged = df.repartitionByRange(*_cols(sort)).withColumn("_part", F.spark_partition_id())
+    upto = Window.partitionBy("_part", *keys).orderBy(*_cols(order_cols)).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_local", F.last(value_col, ignorenulls=True).over(upto))
+    valued = F.when(F.col(value_col).isNotNull(), F.struct(*_cols(sort), F.col(value_col).alias("_v")))
+    summary = ranged.groupBy("_part").agg(F.min(F.struct(*_cols(keys))).alias("_first"), F.max(valued).alias("_last"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carries = summary.select("_part", "_first", F.last("_last", ignorenulls=True).over(before).alias("_carry"))
+    joined = local.join(F.broadcast(carries), "_part", "left")
+    same_key = None
+    for k in keys:
+        cond = F.col(f"_carry.{k}").eqNullSafe(F.col(k)) & F.col(f"_first.{k}").eqNullSafe(F.col(k))
+        same_key = cond if same_key is None else same_key & cond
+    carried = F.when(F.coalesce(same_key, F.lit(False)), F.col("_carry._v"))
+    return joined.select(*df.columns, F.coalesce(F.col("_local"), carried).alias(name))
+
+
+def session_starts(df: DataFrame, keys: list[str], ts_col: str, gap_micros: int, name: str = "session_start") -> DataFrame:
+    """Adds ``name``: the start of each row's activity session per key.
+
+    A session starts at a key's first timestamp and at every timestamp more than
+    ``gap_micros`` after the previous one; equal timestamps stay together. Works on the
+    distinct (key, timestamp) pairs with the range-partitioned operators above, so one very
+    active key is still spread over many tasks, then joins the starts back to the rows.
+    """
+    stamps = df.select(*keys, ts_col).where(F.col(ts_col).isNotNull()).distinct()
+    prev = previous_in_order(stamps, keys, [ts_col], [ts_col], prefix="_prev_")
+    gap = F.timestamp_diff("MICROSECOND", F.col(f"_prev_{ts_col}"), F.col(ts_col))
+    marked = prev.select(*keys, ts_col, F.when(F.col("is_first") | (gap > F.lit(gap_micros)), F.col(ts_col)).alias("_start"))
+    filled = fill_forward(marked, keys, [ts_col], "_start", name).select(*keys, ts_col, name)
+    return df.join(filled, [*keys, ts_col])

@@ -13,9 +13,9 @@ from pyspark.sql.window import Window
 
 from ..functions.dates import month_start
 from ..functions.money import AMOUNT_SUM, NGN_SUM, ngn, side_ngn, sum_ngn
-from ..operators.ordering import top_n_per_group
+from ..operators.ordering import session_starts, top_n_per_group
 
-SESSION_GAP = "30 minutes"
+SESSION_GAP_MINUTES = 30
 
 # Relative standard deviation of the distinct-count sketches: estimates land well inside 5%.
 DISTINCT_RSD = 0.01
@@ -238,20 +238,17 @@ def user_engagement(dim: DataFrame, stg_plan: DataFrame, fact: DataFrame) -> Dat
     )
 
 
-def user_transaction_sessions(fact: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Activity sessions per user: a gap of more than ``gap`` starts a new session.
+def user_transaction_sessions(fact: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Activity sessions per user: a gap of more than ``gap_minutes`` starts a new session.
 
-    Uses a session-window aggregation, which merges sessions inside each map task before the
-    shuffle, so a very active user does not become one huge sort. The window is widened by one
-    microsecond so that a gap of exactly ``gap`` keeps rows together.
+    Session starts come from the skew-safe ordered operators (a user with a large share of all
+    transactions is spread over many tasks); the sessions are then a partial aggregation.
     """
-    rows = fact.where(F.col("user_key").isNotNull() & F.col("txn_timestamp").isNotNull())
-    sessions = rows.groupBy("user_key", F.session_window("txn_timestamp", f"{gap} 1 microsecond")).agg(
-        F.min("txn_timestamp").alias("session_start"),
-        F.max("txn_timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("txn_count"),
-    )
-    return sessions.select("user_key", "session_start", "session_end", "txn_count")
+    rows = fact.where(F.col("user_key").isNotNull() & F.col("txn_timestamp").isNotNull()).select("user_key", "txn_timestamp")
+    marked = session_starts(rows, ["user_key"], "txn_timestamp", gap_minutes * 60 * 1_000_000)
+    return marked.groupBy("user_key", "session_start").agg(
+        F.max("txn_timestamp").alias("session_end"), F.count(F.lit(1)).alias("txn_count")
+    ).select("user_key", "session_start", "session_end", "txn_count")
 
 
 def heavy_hitter_plans(fact: DataFrame, share: float = 0.01) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerloom.operators.ordering import number_rows, previous_in_order, top_n_per_group
+from ledgerloom.operators.ordering import fill_forward, number_rows, previous_in_order, session_starts, top_n_per_group
 
 
 def _skewed(spark, n=3000, seed=7):
@@ -43,3 +43,34 @@ def test_top_n_per_group_matches_brute_force(spark):
         (r.key, r.rank, r.ts) for r in df.select("key", "ts", F.row_number().over(w).alias("rank")).where("rank <= 3").collect()
     )
     assert got == want
+
+
+def test_fill_forward_matches_last_non_null(spark):
+    df = _skewed(spark)
+    got = {(r.key, r.ts): r.filled for r in fill_forward(df, ["key"], ["ts"], "v", "filled").collect()}
+    w = Window.partitionBy("key").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    want = {(r.key, r.ts): r.f for r in df.select("key", "ts", F.last("v", ignorenulls=True).over(w).alias("f")).collect()}
+    assert got == want
+
+
+def test_session_starts_match_a_single_task_scan(spark):
+    import datetime as dt
+
+    rnd = random.Random(5)
+    base = dt.datetime(2025, 1, 1)
+    rows = []
+    for _ in range(2000):
+        key = "hot" if rnd.random() < 0.5 else f"u{rnd.randint(0, 30)}"
+        rows.append((key, base + dt.timedelta(minutes=rnd.choice([0, 30, 31]) * rnd.randint(0, 400))))
+    rows += [("edge", base), ("edge", base + dt.timedelta(minutes=30)), ("edge", base + dt.timedelta(minutes=60, microseconds=1))]
+    df = spark.createDataFrame(rows, "key string, ts timestamp_ntz").repartition(5)
+    got = sorted((r.key, r.ts, r.session_start) for r in session_starts(df, ["key"], "ts", 30 * 60 * 1_000_000).collect())
+    want = []
+    for key in sorted({k for k, _ in rows}):
+        start = prev = None
+        for ts in sorted(t for k, t in rows if k == key):
+            if prev is None or (ts - prev) > dt.timedelta(minutes=30):
+                start = ts
+            want.append((key, ts, start))
+            prev = ts
+    assert got == sorted(want)
