@@ -23,6 +23,26 @@ DISTINCT_RSD = 0.01
 PERCENTILE_ACCURACY = 10_000
 
 
+# Below this many distinct values per group, sketches are replaced by exact counts: register
+# collisions make HyperLogLog++ miss whole values in small groups, and exact counting of
+# small groups is cheap.
+EXACT_BELOW = 1000
+
+
+def approx_distinct(df: DataFrame, group_cols: list, col: str, name: str, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Distinct non-NULL ``col`` per group: a HyperLogLog++ estimate, made exact for groups
+    whose estimate is below ``exact_below`` by counting just those groups' distinct values."""
+    estimates = df.groupBy(*group_cols).agg(F.approx_count_distinct(col, DISTINCT_RSD).alias(name))
+    small = estimates.where(F.col(name) < exact_below).select(*[F.col(c).alias(f"_small_{c}") for c in group_cols])
+    cond = None
+    for c in group_cols:  # NULL forms its own group, so match groups NULL-safely
+        eq = df[c].eqNullSafe(small[f"_small_{c}"])
+        cond = eq if cond is None else cond & eq
+    exact = df.join(small, cond, "left_semi").groupBy(*group_cols).agg(F.count_distinct(col).alias(name))
+    large = estimates.where(F.col(name) >= exact_below)
+    return large.unionByName(exact)
+
+
 def _per_user(fact: DataFrame, *group_cols) -> DataFrame:
     """Fact rows pre-aggregated per user key (and ``group_cols``): rows and naira sum."""
     return fact.groupBy("user_key", *group_cols).agg(
@@ -42,16 +62,14 @@ def active_users_daily(fact: DataFrame) -> DataFrame:
 
 def approx_active_users_daily(fact: DataFrame) -> DataFrame:
     """Distinct users per day estimated with a HyperLogLog++ sketch."""
-    return fact.groupBy("transaction_date").agg(
-        F.approx_count_distinct("user_key", DISTINCT_RSD).alias("active_users")
-    )
+    return approx_distinct(fact, ["transaction_date"], "user_key", "active_users")
 
 
 def approx_distinct_users_by_state(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Distinct transacting users per region (HyperLogLog++), unmatched users under NULL."""
     users = fact.select("user_key").distinct()
     with_state = _with_user(users, dim, ["state_code"])
-    return with_state.groupBy("state_code").agg(F.approx_count_distinct("user_key", DISTINCT_RSD).alias("users"))
+    return approx_distinct(with_state, ["state_code"], "user_key", "users")
 
 
 def amount_percentiles_by_currency(fact: DataFrame) -> DataFrame:
