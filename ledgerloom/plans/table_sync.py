@@ -60,6 +60,9 @@ def changed_as_of(history: DataFrame, key: str, as_of: datetime, since: datetime
     only pass the filter if one of its images does); the latest image is then rebuilt for
     those keys alone, so a run's work follows its delta rather than the whole history.
     """
+    if since is None or since <= cdc.EPOCH:
+        # A first run takes every stamped key, so finding candidates first would only add work.
+        return cdc.extract_changes(source_as_of(history, key, as_of), cdc.EPOCH if since is None else since)
     cut = history.where(F.col("committed_at") <= F.lit(as_of).cast(schemas.TS))
     candidates = cdc.extract_changes(cut, since).select(key).distinct()
     latest = latest_per_key(cut.join(candidates, key, "left_semi"), key, "committed_at", as_of)
