@@ -27,11 +27,6 @@ def latest_per_key(history: DataFrame, key, order_col: str = "committed_at", as_
     return out.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in [order_col, *others]]).select(*history.columns)
 
 
-def distinct_versions(history: DataFrame) -> DataFrame:
-    """Row images with exact repeats collapsed."""
-    return history.dropDuplicates()
-
-
 def previous_value(col: str, key, order_cols: list) -> Column:
     """The value of ``col`` on the previous row of the same key in the given order."""
     return F.lag(col).over(Window.partitionBy(*_keys(key)).orderBy(*order_cols))

@@ -72,21 +72,6 @@ def dim_users(stg: DataFrame) -> DataFrame:
     )
 
 
-def dim_users_unique(stg: DataFrame) -> DataFrame:
-    """``dim_users`` for staging with one row per user: no window, no shuffle."""
-    return stg.select(
-        surrogate_key("user_id", "record_timestamp").alias("user_key"),
-        "user_id",
-        "first_name",
-        "last_name",
-        "occupation",
-        "state_code",
-        F.col("record_timestamp").alias("effective_start_date"),
-        F.to_date(F.lit(OPEN_END)).alias("effective_end_date"),
-        F.lit(True).alias("is_current"),
-    )
-
-
 def stg_savings_plan(raw_plans: DataFrame) -> DataFrame:
     """Staged live plans (a NULL ``deleted_at``, whatever the status), owner and type renamed."""
     columns = ["plan_id", "customer_uid", "product_type", "amount", "start_date", "end_date", "frequency", "status",
