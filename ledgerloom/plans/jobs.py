@@ -442,3 +442,11 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
     target = wh.warehouse("refresh")
     return run(target, wh.user_docs, wh.plan_history, wh.txn_history, list(SYNC_RUNS), wh.cdc_metadata)
+
+
+def missed_plan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source plans the timestamp watermark missed (absent or stale in the synced raw plan table)."""
+    wh = _built(spark, data_dir)
+    raw = wh.table_sync().table(PLANS.raw_table, PLANS.schema)
+    source = wh.plan_source(LAST_RUN)
+    return missed_changes(raw, source, "plan_id", [c for c in source.columns])
