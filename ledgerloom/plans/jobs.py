@@ -450,3 +450,14 @@ def missed_plan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = wh.table_sync().table(PLANS.raw_table, PLANS.schema)
     source = wh.plan_source(LAST_RUN)
     return missed_changes(raw, source, "plan_id", [c for c in source.columns])
+
+
+def sync_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scheduled timestamp-sync run and source: rows extracted, inserted, updated, soft-deleted."""
+    from .table_sync import run_changes
+
+    wh = _wh(spark, data_dir)
+    marks = cdc.read_watermarks(wh.cdc_metadata)
+    plans = run_changes(wh.plan_history, PLANS, list(SYNC_RUNS), marks.get(PLANS.source_name))
+    txns = run_changes(wh.txn_history, TRANSACTIONS, list(SYNC_RUNS), marks.get(TRANSACTIONS.source_name))
+    return plans.unionByName(txns)

@@ -145,3 +145,27 @@ def missed_changes(raw: DataFrame, source: DataFrame, key: str, columns: list[st
         differs = d if differs is None else differs | d
     status = F.when(F.col("_present").isNull(), F.lit("missing")).when(differs, F.lit("stale"))
     return joined.select(key, status.alias("status")).where(F.col("status").isNotNull())
+
+
+def run_changes(history: DataFrame, table: CapturedTable, runs, first_watermark: datetime | None) -> DataFrame:
+    """Per scheduled run, the rows the timestamp sync extracts, split into inserts (a key no
+    earlier run extracted), soft deletes (a known key arriving with a delete stamp) and updates."""
+    spark = history.sparkSession
+    seen = None
+    out = None
+    since = first_watermark or cdc.EPOCH
+    for run_ts in runs:
+        delta = changed_as_of(history, table.key, run_ts, since).select(table.key, "deleted_at")
+        known = (seen.select(table.key).distinct().withColumn("_known", F.lit(True))) if seen is not None else None
+        flagged = delta.join(known, table.key, "left") if known is not None else delta.withColumn("_known", F.lit(None).cast("boolean"))
+        counts = flagged.agg(
+            F.count(F.lit(1)).alias("extracted"),
+            F.count_if(F.col("_known").isNull()).alias("inserted"),
+            F.count_if(F.col("_known").isNotNull() & F.col("deleted_at").isNull()).alias("updated"),
+            F.count_if(F.col("_known").isNotNull() & F.col("deleted_at").isNotNull()).alias("deleted"),
+        )
+        row = counts.select(F.lit(run_ts).cast(schemas.TS).alias("run_ts"), F.lit(table.source_name).alias("source_name"), "*")
+        out = row if out is None else out.unionByName(row)
+        seen = delta.select(table.key) if seen is None else seen.unionByName(delta.select(table.key))
+        since = run_ts
+    return out
