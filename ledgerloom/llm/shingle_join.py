@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.common import GOLDEN, SPACE, mixed, pieces, prepare, saved, utf8_bytes, whole_text, word_keys
-from ledgerloom.llm.components import connected_components
+from ledgerloom.llm.components import Groups, connected_components
 
 def shingle_sets(texts: pa.Array, words: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """The different shingle keys of each text in ascending order, and how many each text has.
@@ -208,20 +208,34 @@ def repeated_keys(docs: DataFrame, frequent: np.ndarray, buckets: int, words: in
     return shared.groupBy("block").applyInArrow(gathered, "doc_id bigint, n bigint, keys binary, q bigint")
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int, block_rows: int = 512) -> DataFrame:
-    """Compare each (probe, other) pair: those that reach the similarity, as (a, b)."""
-    blocks = pairs.groupBy("probe").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    met = pairs.join(blocks, "probe").select("probe", F.col("other").alias("doc_id"), F.pmod(F.xxhash64("other"), "blocks").cast("int").alias("block"))
-    probes = blocks.select("probe", F.col("probe").alias("doc_id"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+def _links(candidates: DataFrame, sets: DataFrame, percent: int, block_rows: int = 1024) -> DataFrame:
+    """Join the sets around each hub, given as (hub, doc_id): pairs (a, b) that connect all similar ones.
+
+    A large group is cut into blocks, and each two blocks meet in one task together with the
+    hub. Within a task, sets that links already connect are not compared again.
+    """
+    blocks = candidates.groupBy("hub").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    met = candidates.join(blocks, "hub").select("hub", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    met = met.select("hub", "doc_id", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    hubs = blocks.select("hub", "blocks", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("i"))
+    hubs = hubs.select("hub", F.col("hub").alias("doc_id"), F.lit(-1).alias("own"), "i", F.explode(F.sequence("i", F.col("blocks") - 1)).alias("j"))
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, sizes = table["doc_id"].to_pylist(), table["n"].to_pylist()
+        table = table.sort_by("own")
+        ids, sizes, own = (table[c].to_pylist() for c in ("doc_id", "n", "own"))
         sets = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
-        at = ids.index(table["probe"][0].as_py())
-        found = [i for i in in_common(sets[at], sets, sizes, sizes[at], percent) if i != at]
-        return pa.table({"a": pa.array([ids[at]] * len(found), pa.int64()), "b": pa.array([ids[i] for i in found], pa.int64())})
+        apart, groups, links = table["i"][0] != table["j"][0], Groups(), []
+        for at in range(len(sets)):
+            mine = groups.find(at)
+            rest = [i for i in range(at + 1, len(sets)) if groups.find(i) != mine and not (apart and own[i] == own[at])]
+            for i in in_common(sets[at], [sets[i] for i in rest], [sizes[i] for i in rest], sizes[at], percent) if rest else ():
+                groups.join(at, rest[i])
+                links.append((ids[at], ids[rest[i]]))
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return met.union(probes).join(sets, "doc_id").groupBy("probe", "block").applyInArrow(compare, "a bigint, b bigint")
+    return met.unionByName(hubs).join(sets.select("doc_id", "n", "keys"), "doc_id").groupBy("hub", "i", "j").applyInArrow(compare, "a bigint, b bigint")
 
 
 def link_similar(docs: DataFrame, percent: int = 75, words: int = 5, id_col: str = "doc_id", text_col: str = "text", bucket_keys: int = 2_000_000) -> DataFrame:
@@ -247,25 +261,16 @@ def link_similar(docs: DataFrame, percent: int = 75, words: int = 5, id_col: str
             q = batch.column("q").to_numpy()
             last = [np.frombuffer(k, np.int64)[-n:] for k, n in zip(batch.column("keys").to_pylist(), q, strict=True)]
             each = pa.array(np.repeat(np.arange(len(q)), [len(x) for x in last]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(last)), batch.column("doc_id").take(each), batch.column("n").take(each)], ["key", "doc_id", "n"])
-
-    posted = saved(sets.select("doc_id", "n", "keys", "q").mapInArrow(rarest, "key bigint, doc_id bigint, n bigint"), "postings")
-    fits = F.expr(f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)")
-    hubs = posted.groupBy("key").agg(F.min(F.struct("doc_id", "n")).alias("hub"), F.count("*").alias("held")).where("held > 1").select("key", "hub.doc_id", "hub.n")
-    first = posted.alias("b").join(hubs.alias("a"), "key").where(fits & F.expr("a.doc_id <> b.doc_id"))
-    stars = saved(_links(saved(first.select(F.col("a.doc_id").alias("probe"), F.col("b.doc_id").alias("other")).distinct(), "candidates"), sets, percent), "links")
-
-    # Whatever the hubs have joined need not be compared again; pairs across groups do.
-    grouped = connected_components(stars)
-    own = posted.join(grouped.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    own = saved(own, "grouped-postings")
-    largest = own.groupBy("key", "component").agg(F.count("*").alias("c")).groupBy("key").agg(F.max(F.struct("c", "component"))["component"].alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    mixed_keys = own.join(largest, "key")
-    across = mixed_keys.where("component <> main").alias("a").join(mixed_keys.alias("b"), "key").where(F.expr("a.component <> b.component and (b.component = b.main or a.doc_id < b.doc_id)") & fits)
-    rest = across.select(F.col("a.doc_id").alias("probe"), F.col("b.doc_id").alias("other")).distinct()
-    more = _links(saved(rest, "candidates"), sets, percent)
-
-    groups = connected_components(stars.union(more)).withColumnRenamed("id", "first")
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(last)), *(batch.column(c).take(each) for c in ("doc_id", "n", "alone"))], ["key", "doc_id", "n", "alone"])
+
+    # The share of a document's keys that no other has: least for the text that near copies were made from.
+    alone = (1 - F.octet_length("keys") / (8 * F.col("n"))).alias("alone")
+    posted = saved(sets.select("doc_id", "n", "keys", "q", alone).mapInArrow(rarest, "key bigint, doc_id bigint, n bigint, alone double"), "postings")
+    hubs = posted.groupBy("key").agg(F.min(F.struct("alone", "doc_id", "n")).alias("hub"), F.count("*").alias("held")).where("held > 1")
+    # Documents that share one of their rarest keys meet around the hub of that key.
+    around = posted.join(hubs.select("key", F.col("hub.doc_id").alias("hub")), "key").where("doc_id <> hub").select("hub", "doc_id").distinct()
+    links = _links(saved(around, "candidates"), sets, percent)
+    groups = connected_components(links).withColumnRenamed("id", "first")
     named = same.join(groups, "first", "left").select("n", "digest", F.coalesce("component", "first").alias("component"))
     found = sizes.select("doc_id", "n", "digest").join(named, ["n", "digest"], "left")
     return found.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
