@@ -115,18 +115,18 @@ def train(docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_000, unlab
     """
     known = labels.where("good is not null").dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id")).limit(labelled_rows)
     other = docs.select("doc_id").join(labels, "doc_id", "left_anti").orderBy(F.xxhash64("doc_id")).limit(unlabelled_rows)
-    sample = known.select("doc_id", "good").union(other.select("doc_id", F.lit(None).cast("int")))
+    sample = known.select("doc_id", "good").union(other.select("doc_id", F.lit(None).cast("int"))).withColumn("held", F.pmod(F.hash("doc_id"), F.lit(5)) == 0)
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", 4 << 20):
             rows, keys, variety = content_words(batch)
             ends = np.r_[0, np.cumsum(np.bincount(rows, minlength=batch.num_rows))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("good"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64))), pa.array(variety), pa.array(page_features(batch).tolist(), pa.list_(pa.float64()))],
-                ["good", "words", "variety", "page"],
+                [batch.column("good"), batch.column("held"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64))), pa.array(variety), pa.array(page_features(batch).tolist(), pa.list_(pa.float64()))],
+                ["good", "held", "words", "variety", "page"],
             )
 
-    table = docs.join(F.broadcast(sample), "doc_id").mapInArrow(features, "good int, words array<bigint>, variety double, page array<double>").toArrow().combine_chunks()
+    table = docs.join(F.broadcast(sample), "doc_id").mapInArrow(features, "good int, held boolean, words array<bigint>, variety double, page array<double>").toArrow().combine_chunks()
     good = table["good"].fill_null(-1).to_numpy()
     lists = table["words"].combine_chunks() if table.num_rows else pa.array([], pa.list_(pa.int64()))
     rows, keys = np.repeat(np.arange(len(good)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy().view(np.uint64)
@@ -135,7 +135,10 @@ def train(docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_000, unlab
     labelled = np.nonzero(good >= 0)[0]
     if len(np.unique(good[labelled])) < 2:
         return QualityModel(np.zeros(1, np.uint64), np.zeros(5), np.zeros(META + 1), np.array([0.0, 0.0, 10.0]))
-    held, learn = labelled[::5], np.setdiff1d(labelled, labelled[::5])
+    apart = table["held"].to_numpy()[labelled]
+    if min(len(np.unique(good[labelled[apart]])), len(np.unique(good[labelled[~apart]]))) < 2:
+        apart[:] = True  # too few to hold any back
+    held, learn = labelled[apart], labelled[~apart] if not apart.all() else labelled
     within = np.isin(rows, learn)
     chosen = _informative(rows[within], keys[within], np.maximum(good, 0), words)
     sides = [_chosen(rows, keys, variety, chosen), page]

@@ -20,8 +20,11 @@ from ledgerloom.llm.common import prepare, saved, whole_text
 from ledgerloom.session import new_work_dir
 
 SPACES = b" \t\n\x0b\x0c\r"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Many small stores: allocating disk ahead for each would take more than the state itself.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,9 +55,9 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     key = F.substring("sha", 1, key_bytes)
     arrived = spark.read.schema(columns).parquet(folder).withColumn("key", key)
     arrivals = spark.readStream.schema(columns).parquet(folder).withColumn("key", key)
-    copies = saved(_kept_state(arrivals).where("group_size > 1"), "copies")
+    copies = _hit_keys(arrivals)
     exact = _same_bytes(rows, arrived, copies)
-    found = arrived.join(copies, "key", "left")
+    found = arrived.drop("locator").join(copies, "key", "left")
     if exact is None:
         size, keep = F.coalesce("group_size", F.lit(1)), F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     else:
@@ -70,25 +73,23 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
 
 
-def _kept_state(arrivals: DataFrame) -> DataFrame:
-    """Run a stream of digests to its end and read its state: key, keep_id, locator, group_size."""
+def _hit_keys(arrivals: DataFrame) -> DataFrame:
+    """Run a stream of digests to its end and read the keys hit twice from its state: key, keep_id, locator, group_size."""
     spark = arrivals.sparkSession
-    checkpoint, before = new_work_dir(spark, "dedup-state"), spark.conf.get(PROVIDER)
+    checkpoint, before = new_work_dir(spark, "dedup-state"), {k: spark.conf.get(k, None) for k in STATE_SETTINGS}
     best = F.min(F.struct((-F.col("points")).alias("points"), "doc_id", "locator"))
     state = arrivals.groupBy("key").agg(best.alias("best"), F.count("*").alias("group_size"))
-    spark.conf.set(PROVIDER, ROCKSDB)
     try:
+        for name, value in STATE_SETTINGS.items():
+            spark.conf.set(name, value)
         state.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+        rows = spark.read.format("statestore").load(checkpoint)
+        (key,), (first, size) = (rows.schema[c].dataType.names for c in ("key", "value"))
+        held = rows.select(F.col("key")[key].alias("key"), F.col("value")[first].alias("best"), F.col("value")[size].alias("group_size"))
+        return saved(held.where("group_size > 1").select("key", F.col("best.doc_id").alias("keep_id"), "best.locator", "group_size"), "copies")
     finally:
-        spark.conf.set(PROVIDER, before)
-    rows = spark.read.format("statestore").load(checkpoint)
-    first, size = rows.schema["value"].dataType.names
-    return rows.select(
-        F.col("key")[rows.schema["key"].dataType.names[0]].alias("key"),
-        F.col("value")[first]["doc_id"].alias("keep_id"),
-        F.col("value")[first]["locator"].alias("locator"),
-        F.col("value")[size].alias("group_size"),
-    )
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def _same_bytes(rows: DataFrame, arrived: DataFrame, copies: DataFrame) -> DataFrame | None:

@@ -43,7 +43,7 @@ def argument_errors(calls: DataFrame, parameters: DataFrame) -> DataFrame:
     given = objects.select("call_id", "tool", F.explode(F.expr("cast(parsed as map<string, variant>)")).alias("parameter", "value")).select("call_id", "tool", "parameter", F.schema_of_variant("value").alias("given"))
     wrong = given.join(parameters, ["tool", "parameter"], "left").select(
         "call_id",
-        F.when(F.col("type").isNull(), F.concat(F.lit("unknown parameter "), "parameter")).when(F.col("given") != F.col("type"), F.concat("parameter", F.lit(" is not "), "type")).alias("error"),
+        F.when(F.col("type").isNull(), F.concat(F.lit("unknown parameter "), "parameter")).when(F.col("given") != F.col("type"), F.concat(F.lit("parameter "), "parameter", F.lit(" is not "), "type")).alias("error"),
     )
     needed = objects.join(parameters.where("required"), "tool").select("call_id", "parameter")
     missing = needed.join(given, ["call_id", "parameter"], "left_anti").select("call_id", F.concat(F.lit("missing parameter "), "parameter").alias("error"))
