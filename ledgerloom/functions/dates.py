@@ -38,9 +38,14 @@ def date_names(c) -> list[Column]:
     return [day_name(c).alias("day_name"), month_name(c).alias("month_name")]
 
 
+def wall_clock(ts) -> Column:
+    """A moment without a zone as a column: a Python datetime goes in as text, whatever zone the driver is in."""
+    return (ts if isinstance(ts, Column) else F.lit(str(ts))).cast("timestamp_ntz")
+
+
 def staleness(ts, as_of) -> Column:
     """Interval from a timestamp to ``as_of`` (day-time interval)."""
-    return F.lit(as_of).cast("timestamp_ntz") - _col(ts)
+    return wall_clock(as_of) - _col(ts)
 
 
 def event_date(c) -> Column:
@@ -71,4 +76,4 @@ def hours_between(start, end) -> Column:
 
 def staleness_seconds(ts, as_of) -> Column:
     """Age in whole seconds of a timestamp at ``as_of``."""
-    return seconds_between(_col(ts), F.lit(as_of).cast("timestamp_ntz"))
+    return seconds_between(_col(ts), wall_clock(as_of))

@@ -29,7 +29,9 @@ def sql_literal(text: str) -> str:
 
 
 def parse_object_sql(body: str) -> str:
-    return f"try_cast(try_parse_json({body}) as map<string,variant>)"
+    """The text's one JSON object. It is parsed inside an array before its digest, since the parser ignores what follows a value."""
+    both = f"""try_parse_json(concat('[', {body}, ',"', md5({body}), '"]'))"""
+    return f"try_cast(if(try_variant_get({both}, '$[1]', 'string') = md5({body}), try_variant_get({both}, '$[0]', 'variant'), null) as map<string,variant>)"
 
 
 def field_sql(doc: str, name: str) -> str:

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import wall_clock
 from .. import schemas
 from .merge import insert_if_absent, upsert
 
@@ -37,7 +38,7 @@ def extract_changes(df: DataFrame, since, updated_col: str = "updated_at", delet
     Soft deletes travel as rows. On a JDBC or Parquet source the two comparisons are pushed
     into the scan.
     """
-    ts = F.lit(since).cast(schemas.TS)
+    ts = wall_clock(since)
     return df.where((F.col(updated_col) > ts) | (F.col(deleted_col) > ts))
 
 

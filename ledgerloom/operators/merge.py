@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.dates import wall_clock
+
 _PRESENT = "_target_present"
 
 
@@ -67,7 +69,7 @@ def upsert(
     elif check_unique:
         assert_unique_keys(batch, keys)
     if stamp_col is not None:
-        batch = batch.withColumn(stamp_col, F.lit(run_ts).cast(target.schema[stamp_col].dataType))
+        batch = batch.withColumn(stamp_col, wall_clock(run_ts).cast(target.schema[stamp_col].dataType))
     extra = [c for c in batch.columns if c not in target.columns]
     if extra:
         raise ValueError(f"batch columns {extra} are not in the target")

@@ -11,11 +11,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..session import new_work_dir
+
 
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def _sliced(df: DataFrame, sort: list) -> DataFrame:
+    """The rows with ``_part``, the slice of the order they lie in.
+
+    Written once and read back: every later use of a row sees the same slice, however often
+    Spark computes the plan above.
+    """
+    path = new_work_dir(df.sparkSession, "ordered-slices")
+    df.repartitionByRange(*sort).withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def number_rows(df: DataFrame, order_cols: list, name: str = "position") -> DataFrame:
     """1-based positions in a total order, computed without moving all rows to one task.
 
@@ -23,7 +36,7 @@ def number_rows(df: DataFrame, order_cols: list, name: str = "position") -> Data
     the row counts of the partitions before them (one small row per partition).
     """
     sort = _cols(order_cols)
-    ranged = df.repartitionByRange(*sort).withColumn("_part", F.spark_partition_id())
+    ranged = _sliced(df, sort)
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*sort)))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
@@ -45,7 +58,7 @@ def previous_in_order(df: DataFrame, keys: list[str], order_cols: list[str], val
     non-empty partition (one row per partition, broadcast).
     """
     sort = [*keys, *order_cols]
-    ranged = df.repartitionByRange(*_cols(sort)).withColumn("_part", F.spark_partition_id())
+    ranged = _sliced(df, _cols(sort))
     w = Window.partitionBy("_part", *keys).orderBy(*_cols(order_cols))
     carry = [*order_cols, *[c for c in value_cols if c not in order_cols]]
     local = ranged.withColumn("_prev", F.lag(F.struct(*_cols(carry))).over(w))
@@ -92,7 +105,7 @@ def fill_forward(df: DataFrame, keys: list[str], order_cols: list[str], value_co
     is filled without gathering it in one task.
     """
     sort = [*keys, *order_cols]
-    ranged = df.repartitionByRange(*_cols(sort)).withColumn("_part", F.spark_partition_id())
+    ranged = _sliced(df, _cols(sort))
     upto = Window.partitionBy("_part", *keys).orderBy(*_cols(order_cols)).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.last(value_col, ignorenulls=True).over(upto))
     valued = F.when(F.col(value_col).isNotNull(), F.struct(*_cols(sort), F.col(value_col).alias("_v")))

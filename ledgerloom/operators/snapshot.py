@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..functions.dates import wall_clock
+
 
 def _keys(key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
@@ -20,7 +22,7 @@ def latest_per_key(history: DataFrame, key, order_col: str = "committed_at", as_
     in the shuffle. Rows equal in key and ``order_col`` must be copies.
     """
     keys = _keys(key)
-    df = history if as_of is None else history.where(F.col(order_col) <= F.lit(as_of))
+    df = history if as_of is None else history.where(F.col(order_col) <= wall_clock(as_of))
     others = [c for c in df.columns if c not in keys and c != order_col]
     packed = F.max(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("_latest")
     out = df.groupBy(*keys).agg(packed)

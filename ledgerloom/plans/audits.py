@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import hours_between, micros_between, month_start, seconds_between
+from ..functions.dates import hours_between, micros_between, month_start, seconds_between, wall_clock
 from ..functions.documents import json_type
 from ..operators.merge import patch_by_key
 from ..operators.ordering import previous_in_order
@@ -34,7 +34,7 @@ def orphan_plans(plan_source: DataFrame, parsed_docs: DataFrame) -> DataFrame:
 
 def users_without_plans(winners: DataFrame, plan_source: DataFrame, export_at: datetime) -> DataFrame:
     """Winning users of one export that own no plan of the source (deleted plans included)."""
-    users = winners.where(F.col("snapshot_at") == F.lit(export_at).cast("timestamp_ntz")).select("uid")
+    users = winners.where(F.col("snapshot_at") == wall_clock(export_at)).select("uid")
     owners = plan_source.select(F.col("customer_uid").alias("uid")).where(F.col("uid").isNotNull()).distinct()
     return users.join(owners, "uid", "left_anti")
 
@@ -198,7 +198,7 @@ def take_active_plans(plan_source: DataFrame, n: int = 50) -> DataFrame:
 
 def order_change_batch(txn_source: DataFrame, since: datetime) -> DataFrame:
     """The change batch after ``since``, numbered by change stamp (update, else delete), then id."""
-    ts = F.lit(since).cast("timestamp_ntz")
+    ts = wall_clock(since)
     batch = txn_source.where((F.col("updated_at") > ts) | (F.col("deleted_at") > ts)).select("txn_id", "updated_at", "deleted_at")
     return order_changes(batch, "txn_id")
 
@@ -215,7 +215,7 @@ def patch_plans(plan_history: DataFrame, as_of: datetime) -> DataFrame:
     """Plans as of ``as_of``, patched with the status and delete stamp of each plan's latest
     later image where those are non-NULL; later plans are not added."""
     target = latest_per_key(plan_history, "plan_id", "committed_at", as_of)
-    later = plan_history.where(F.col("committed_at") > F.lit(as_of).cast("timestamp_ntz"))
+    later = plan_history.where(F.col("committed_at") > wall_clock(as_of))
     patches = latest_per_key(later.select("plan_id", "committed_at", "status", "deleted_at"), "plan_id")
     return patch_by_key(target, patches, "plan_id", ["status", "deleted_at"])
 

@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import wall_clock
 from .. import schemas
 from ..session import apply_settings, new_work_dir
 from ..sources import tables as src
@@ -141,7 +142,7 @@ class SavingsWarehouse:
         for run_ts in wanted:
             if run_ts in self._user_runs_done:
                 continue
-            export = self.user_docs.where(F.col("snapshot_at") == F.lit(run_ts).cast(schemas.TS))
+            export = self.user_docs.where(F.col("snapshot_at") == wall_clock(run_ts))
             sync_user_export(wh, export, run_ts, self.cdc_metadata)
             self._user_runs_done.append(run_ts)
             self._raw_users_after[run_ts] = wh.path("raw_users")

@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.dates import wall_clock
 from ..operators.cdc import high_water_mark
 from ..operators.merge import replace_by_key
 from ..sources.warehouse import Warehouse
@@ -20,13 +21,13 @@ from ..sources.warehouse import Warehouse
 
 def changed_since_target(df: DataFrame, mark: datetime) -> DataFrame:
     """Rows whose ``updated_at`` or ``deleted_at`` is after the mark (strict)."""
-    ts = F.lit(mark).cast("timestamp_ntz")
+    ts = wall_clock(mark)
     return df.where((F.col("updated_at") > ts) | (F.col("deleted_at") > ts))
 
 
 def newer_than_target(df: DataFrame, mark: datetime, ts_col: str = "txn_timestamp") -> DataFrame:
     """Rows whose event time is after the mark (strict; ties are missed)."""
-    return df.where(F.col(ts_col) > F.lit(mark).cast("timestamp_ntz"))
+    return df.where(F.col(ts_col) > wall_clock(mark))
 
 
 def materialize_incremental(

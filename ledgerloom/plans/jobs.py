@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import wall_clock
 from ..operators import cdc
 from ..operators.checks import run_checks
 from ..sources.warehouse import materialize_view
@@ -49,7 +50,7 @@ def classify_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert, update or unchanged for each user of the newest export against stored hashes."""
     wh = _built(spark, data_dir)
     stored = wh.raw_users(PREVIOUS_RUN)
-    newest = wh.winners().where(F.col("snapshot_at") == F.lit(LAST_RUN).cast("timestamp_ntz"))
+    newest = wh.winners().where(F.col("snapshot_at") == wall_clock(LAST_RUN))
     return cdc.classify_changes(newest, stored, "uid").select("uid", "change")
 
 

@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions.dates import date_names, date_parts, date_spine, event_date, staleness_seconds
+from ..functions.dates import date_names, date_parts, date_spine, event_date, staleness_seconds, wall_clock
 from ..functions.keys import surrogate_key
 from ..functions.text import clean_text, first_non_null, title_case
-from ..operators.cdc import EPOCH, extract_changes
 from ..operators.relational import (
     drop_soft_deleted,
     flag_soft_deleted,
@@ -34,8 +33,8 @@ OPEN_END = "9999-12-31"
 def raw_at(history: DataFrame, key: str, as_of: datetime) -> DataFrame:
     """The raw table a first sync at ``as_of`` lands: the source as of then, every row with an
     update or delete stamp, extracted at ``as_of``."""
-    landed = extract_changes(source_as_of(history, key, as_of), EPOCH)
-    return landed.withColumn("extracted_at", F.lit(as_of).cast(schemas.TS))
+    landed = source_as_of(history, key, as_of).where("updated_at is not null or deleted_at is not null")
+    return landed.withColumn("extracted_at", wall_clock(as_of))
 
 
 def stg_users(raw_users: DataFrame) -> DataFrame:

@@ -17,30 +17,15 @@ from ..operators.ordering import session_starts, top_n_per_group
 
 SESSION_GAP_MINUTES = 30
 
-# Relative standard deviation of the distinct-count sketches: estimates land well inside 5%.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketches (log2 of their slots): estimates land within about 1%.
+SKETCH_BITS = 14
 # Rank accuracy of the percentile sketch (position error at most n / accuracy).
 PERCENTILE_ACCURACY = 10_000
 
 
-# Below this many distinct values per group, sketches are replaced by exact counts: register
-# collisions make HyperLogLog++ miss whole values in small groups, and exact counting of
-# small groups is cheap.
-EXACT_BELOW = 1000
-
-
-def approx_distinct(df: DataFrame, group_cols: list, col: str, name: str, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct non-NULL ``col`` per group: a HyperLogLog++ estimate, made exact for groups
-    whose estimate is below ``exact_below`` by counting just those groups' distinct values."""
-    estimates = df.groupBy(*group_cols).agg(F.approx_count_distinct(col, DISTINCT_RSD).alias(name))
-    small = estimates.where(F.col(name) < exact_below).select(*[F.col(c).alias(f"_small_{c}") for c in group_cols])
-    cond = None
-    for c in group_cols:  # NULL forms its own group, so match groups NULL-safely
-        eq = df[c].eqNullSafe(small[f"_small_{c}"])
-        cond = eq if cond is None else cond & eq
-    exact = df.join(small, cond, "left_semi").groupBy(*group_cols).agg(F.count_distinct(col).alias(name))
-    large = estimates.where(F.col(name) >= exact_below)
-    return large.unionByName(exact)
+def approx_distinct(df: DataFrame, group_cols: list, col: str, name: str) -> DataFrame:
+    """Distinct non-NULL ``col`` per group, estimated by one HyperLogLog sketch for each."""
+    return df.groupBy(*group_cols).agg(F.hll_sketch_estimate(F.hll_sketch_agg(col, F.lit(SKETCH_BITS))).alias(name))
 
 
 def _per_user(fact: DataFrame, *group_cols) -> DataFrame:
@@ -275,5 +260,5 @@ def heavy_hitter_plans(fact: DataFrame, share: float = 0.01) -> DataFrame:
     Counts are exact (a partial aggregation per plan); only the total reaches the driver.
     """
     total = fact.count()
-    per_plan = fact.groupBy("plan_id").agg(F.count(F.lit(1)).alias("est_count"))
+    per_plan = fact.where("plan_id is not null").groupBy("plan_id").agg(F.count(F.lit(1)).alias("est_count"))
     return per_plan.where(F.col("est_count") >= F.lit(share * total))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..functions.dates import wall_clock
 from .. import schemas
 from ..operators import cdc
 from ..operators.merge import upsert
@@ -63,7 +64,7 @@ def changed_as_of(history: DataFrame, key: str, as_of: datetime, since: datetime
     if since is None or since <= cdc.EPOCH:
         # A first run takes every stamped key, so finding candidates first would only add work.
         return cdc.extract_changes(source_as_of(history, key, as_of), cdc.EPOCH if since is None else since)
-    cut = history.where(F.col("committed_at") <= F.lit(as_of).cast(schemas.TS))
+    cut = history.where(F.col("committed_at") <= wall_clock(as_of))
     candidates = cdc.extract_changes(cut, since).select(key).distinct()
     latest = latest_per_key(cut.join(candidates, key, "left_semi"), key, "committed_at", as_of)
     return cdc.extract_changes(latest, since).drop("committed_at")
@@ -164,7 +165,7 @@ def run_changes(history: DataFrame, table: CapturedTable, runs, first_watermark:
             F.count_if(F.col("_known").isNotNull() & F.col("deleted_at").isNull()).alias("updated"),
             F.count_if(F.col("_known").isNotNull() & F.col("deleted_at").isNotNull()).alias("deleted"),
         )
-        row = counts.select(F.lit(run_ts).cast(schemas.TS).alias("run_ts"), F.lit(table.source_name).alias("source_name"), "*")
+        row = counts.select(wall_clock(run_ts).alias("run_ts"), F.lit(table.source_name).alias("source_name"), "*")
         out = row if out is None else out.unionByName(row)
         seen = delta.select(table.key) if seen is None else seen.unionByName(delta.select(table.key))
         since = run_ts

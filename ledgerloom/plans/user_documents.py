@@ -15,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from ..functions.dates import wall_clock
 from .. import schemas
 from ..functions import documents as docs
 from ..operators import cdc
@@ -173,7 +174,7 @@ def sync_user_export(
         }
         versions = {}
         if stats["inserted"] + stats["updated"] > 0:
-            stamp = F.lit(run_ts).cast(schemas.TS)
+            stamp = wall_clock(run_ts)
             changes = classified.where(F.col("change") != "unchanged").select(
                 "uid",
                 "first_name",
@@ -206,7 +207,7 @@ def sync_user_documents(
 ) -> DataFrame:
     """Sync each export in run order; returns the raw user table after the last run."""
     for run_ts in runs:
-        export = user_docs.where(F.col("snapshot_at") == F.lit(run_ts).cast(schemas.TS))
+        export = user_docs.where(F.col("snapshot_at") == wall_clock(run_ts))
         sync_user_export(warehouse, export, run_ts, initial_checkpoints)
     return warehouse.table("raw_users", schemas.RAW_USERS)
 
@@ -221,7 +222,7 @@ def replay_user_exports(winners: DataFrame, runs) -> DataFrame:
     """
     from pyspark.sql.window import Window
 
-    stamps = [F.lit(r).cast(schemas.TS) for r in runs]
+    stamps = [wall_clock(r) for r in runs]
     chosen = winners.where(F.col("snapshot_at").isin(*stamps))
     by_user = Window.partitionBy("uid").orderBy("snapshot_at")
     prev_hash = F.lag("record_hash").over(by_user)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..functions.dates import wall_clock
 from .. import schemas
 
 
@@ -50,7 +51,7 @@ def scan_documents(spark: SparkSession, path: str, snapshot_at=None) -> DataFram
     and can be quarantined instead of failing the read.
     """
     lines = spark.read.text(path).withColumnRenamed("value", "body")
-    stamp = F.lit(snapshot_at).cast(schemas.TS) if snapshot_at is not None else F.lit(None).cast(schemas.TS)
+    stamp = wall_clock(snapshot_at) if snapshot_at is not None else F.lit(None).cast(schemas.TS)
     return lines.select(stamp.alias("snapshot_at"), "body")
 
 

@@ -13,10 +13,10 @@ EPOCH_TABLE = "_stream_epochs"
 
 
 def read_change_files(spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of Parquet change files in ``folder`` (optionally only names matching ``file_glob``)."""
+    """A stream of the Parquet files in ``folder``, or of its table ``file_glob``: one file or a folder of part files."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    if file_glob:  # as a pattern, since a stream reads a single file by pattern only
+        folder = f"{folder}/{file_glob[:-1]}[{file_glob[-1]}]"
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
