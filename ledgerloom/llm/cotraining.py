@@ -46,6 +46,7 @@ def page_features(batch: pa.RecordBatch) -> np.ndarray:
 def content_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The different words of each text as (row, key), and the share of its words that are different."""
     keys, doc = word_keys(*utf8_bytes(batch.column("text")), NOT_LETTER)
+    keys = (keys >> np.uint64(32)).astype(np.uint32)
     total = np.bincount(doc, minlength=batch.num_rows)
     order = np.lexsort((keys, doc))
     keys, doc = keys[order], doc[order]
@@ -122,19 +123,19 @@ def train(docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_000, unlab
             rows, keys, variety = content_words(batch)
             ends = np.r_[0, np.cumsum(np.bincount(rows, minlength=batch.num_rows))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("good"), batch.column("held"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64))), pa.array(variety), pa.array(page_features(batch).tolist(), pa.list_(pa.float64()))],
+                [batch.column("good"), batch.column("held"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int32))), pa.array(variety), pa.array(page_features(batch).tolist(), pa.list_(pa.float64()))],
                 ["good", "held", "words", "variety", "page"],
             )
 
-    table = docs.join(F.broadcast(sample), "doc_id").mapInArrow(features, "good int, held boolean, words array<bigint>, variety double, page array<double>").toArrow().combine_chunks()
+    table = docs.join(F.broadcast(sample), "doc_id").mapInArrow(features, "good int, held boolean, words array<int>, variety double, page array<double>").toArrow().combine_chunks()
     good = table["good"].fill_null(-1).to_numpy()
-    lists = table["words"].combine_chunks() if table.num_rows else pa.array([], pa.list_(pa.int64()))
-    rows, keys = np.repeat(np.arange(len(good)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy().view(np.uint64)
+    lists = table["words"].combine_chunks() if table.num_rows else pa.array([], pa.list_(pa.int32()))
+    rows, keys = np.repeat(np.arange(len(good), dtype=np.int32), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy().view(np.uint32)
     variety = table["variety"].to_numpy()
     page = np.array(table["page"].to_pylist()).reshape(len(good), META)
     labelled = np.nonzero(good >= 0)[0]
     if len(np.unique(good[labelled])) < 2:
-        return QualityModel(np.zeros(1, np.uint64), np.zeros(5), np.zeros(META + 1), np.array([0.0, 0.0, 10.0]))
+        return QualityModel(np.zeros(1, np.uint32), np.zeros(5), np.zeros(META + 1), np.array([0.0, 0.0, 10.0]))
     apart = table["held"].to_numpy()[labelled]
     if min(len(np.unique(good[labelled[apart]])), len(np.unique(good[labelled[~apart]]))) < 2:
         apart[:] = True  # too few to hold any back
