@@ -62,4 +62,4 @@ fact AS (
          CAST(t.txn_timestamp AS DATE) AS transaction_date
   FROM stg_txns t LEFT JOIN dim_users d ON d.user_id = t.user_id AND d.is_current
   WHERE NOT t.is_deleted)
-SELECT plan_id, count(*) AS est_count FROM fact GROUP BY 1 HAVING count(*) >= 0.01 * (SELECT count(*) FROM fact)
+SELECT plan_id, count(*) AS est_count FROM fact WHERE plan_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 0.01 * (SELECT count(*) FROM fact)
