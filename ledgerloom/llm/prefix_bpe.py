@@ -12,8 +12,10 @@ import base64
 import functools
 import hashlib
 import os
+import re
 from collections.abc import Iterable, Iterator
 
+import ahocorasick
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -37,19 +39,28 @@ class Vocabulary:
         self.ranks = ranks
         self.token = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
+        self._ends = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            self._ends.add_word(token.decode("latin-1"), (rank, len(token)))
+        self._ends.make_automaton()
         self._beside: dict[tuple[int, int], bool] = {}
         self._alone: dict[int, bool] = {}
+        self._halves: dict[int, tuple[int, int] | None] = {}
 
-    def merged(self, text: bytes) -> list[int]:
-        """Plain byte-pair merging, lowest rank first; quadratic, for a few tokens' bytes only."""
+    def merged(self, text: bytes, down_to: int = 1) -> list[int]:
+        """Plain byte-pair merging, lowest rank first, until ``down_to`` parts are left; quadratic, for a few tokens' bytes only."""
         parts = [text[i : i + 1] for i in range(len(text))]
-        while len(parts) > 1:
+        while len(parts) > down_to:
             rank, i = min((self.ranks.get(a + b, len(self.ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
             if rank == len(self.ranks):
                 break
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return [self.ranks[p] for p in parts]
 
+    def found(self, text: bytes) -> Iterator[tuple[int, tuple[int, int]]]:
+        """Every token in the text by where it ends, longer ones first: (last byte, (token, length))."""
+        return self._ends.iter(text.decode("latin-1"))
+
     def alone(self, token: int) -> bool:
         """Whether merging the bytes of the token gives back the token."""
         known = self._alone.get(token)
@@ -57,15 +68,40 @@ class Vocabulary:
             known = self._alone[token] = self.merged(self.token[token]) == [token]
         return known
 
+    def halves(self, token: int) -> tuple[int, int] | None:
+        """The two tokens that merge into this one last; none for a single byte."""
+        if token not in self._halves:
+            text = self.token[token]
+            self._halves[token] = tuple(self.merged(text, 2)) if len(text) > 1 else None
+        return self._halves[token]
+
     def beside(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens gives back just these two."""
         known = self._beside.get((left, right))
         if known is None:
             if len(self._beside) > 1_000_000:
                 self._beside.clear()
-            known = self._beside[left, right] = self.merged(self.token[left] + self.token[right]) == [left, right]
+            known = self._beside[left, right] = self._stay_apart(left, right)
         return known
 
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Undo the merges next to the border, latest first: none across it may have come before the one undone.
+
+        Of equal merges, the one further left comes first.
+        """
+        undone = len(self.ranks), 0
+        while True:
+            across = self.ranks.get(self.token[left] + self.token[right])
+            if across is not None and (across, 1) < undone:
+                return False
+            a, b = self.halves(left), self.halves(right)
+            if a and (left > right or not b):
+                undone, left = (left, 0), a[1]
+            elif b:
+                undone, right = (right, 2), b[0]
+            else:
+                return True
+
 
 class PrefixTable:
     """A byte string with the last token of each of its prefixes."""
@@ -74,20 +110,29 @@ class PrefixTable:
         self.vocabulary, self.text, self.last = vocabulary, b"", []
         self.append(text)
 
-    def _last(self, text: bytes, end: int, last: list[int]) -> int:
-        """The last token of text[:end], given those of all shorter prefixes."""
-        ranks, beside, alone = self.vocabulary.ranks, self.vocabulary.beside, self.vocabulary.alone
-        for start in range(max(0, end - self.vocabulary.longest), end):
-            token = ranks.get(text[start:end])
-            if token is not None and (beside(last[start - 1], token) if start else alone(token)):
-                return token
-        raise ValueError("a byte has no token")
+    def _lasts(self, text: bytes, start: int, last: list[int]) -> Iterator[int]:
+        """The last tokens of text[:start + 1], text[:start + 2] and so on; the caller adds each to ``last``."""
+        beside, alone = self.vocabulary.beside, self.vocabulary.alone
+        skipped = max(0, start - self.vocabulary.longest)
+        done = start
+        for at, (token, length) in self.vocabulary.found(text[skipped:] if skipped else text):
+            end = at + skipped + 1
+            if end <= done:
+                continue
+            if end > done + 1:
+                break
+            before = end - length
+            if beside(last[before - 1], token) if before else alone(token):
+                done = end
+                yield token
+        if done < len(text):
+            raise ValueError("a byte has no token")
 
     def append(self, more: bytes) -> None:
         """Add bytes at the end; earlier prefixes keep their tokens."""
         start, self.text = len(self.text), self.text + more
-        for end in range(start + 1, len(self.text) + 1):
-            self.last.append(self._last(self.text, end, self.last))
+        for token in self._lasts(self.text, start, self.last):
+            self.last.append(token)
 
     def replace(self, start: int, end: int, new: bytes) -> int:
         """Put ``new`` in place of text[start:end]; returns how many prefixes were worked out anew.
@@ -97,8 +142,8 @@ class PrefixTable:
         """
         text = self.text[:start] + new + self.text[end:]
         last, old, shift, same = self.last[:start], self.last, len(text) - len(self.text), 0
-        for at in range(start + 1, len(text) + 1):
-            last.append(self._last(text, at, last))
+        for at, token in enumerate(self._lasts(text, start, last), start + 1):
+            last.append(token)
             same = same + 1 if at > start + len(new) and old[at - shift - 1] == last[-1] else 0
             if same > self.vocabulary.longest:
                 last += old[at - shift :]
@@ -115,14 +160,14 @@ class PrefixTable:
 
 
 @functools.cache
-def split_pattern():
-    """The split pattern in terms of Python's ``re``, several times faster than a regex with Unicode properties.
+def split_pattern(last: int = 0x10FFFF) -> re.Pattern[str]:
+    """The split pattern in terms of Python's ``re``, for texts with no character above ``last``.
 
     's|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+
-    """
-    import re
 
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    Plain character ranges are several times faster than Unicode properties, and the fewer the faster.
+    """
+    every = "".join(map(chr, [*range(min(last + 1, 0xD800)), *range(0xE000, last + 1)]))
 
     def ranges(kind: str) -> str:
         return "".join(f"\\U{ord(m[0][0]):08x}-\\U{ord(m[0][-1]):08x}" for m in regex.finditer(f"{kind}+", every))
@@ -131,6 +176,15 @@ def split_pattern():
     return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+|[{space}]+(?![^{space}])|[{space}]+")
 
 
+ABOVE_16_BITS = re.compile("[\U00010000-\U0010ffff]")
+
+
+def split(text: str) -> list[str]:
+    """The pieces of a text, which are encoded separately."""
+    last = 0x7F if text.isascii() else 0x10FFFF if ABOVE_16_BITS.search(text) else 0xFFFF
+    return split_pattern(last).findall(text)
+
+
 class TextEncoder:
     """Encodes and decodes texts piece by piece, keeping short pieces it has met."""
 
@@ -151,7 +205,7 @@ class TextEncoder:
         return known
 
     def encode(self, text: str) -> list[int]:
-        return [token for piece in split_pattern().findall(text) for token in self.piece(piece)]
+        return [token for piece in split(text) for token in self.piece(piece)]
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.vocabulary.token.__getitem__, ids))
