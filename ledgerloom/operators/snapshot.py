@@ -16,9 +16,9 @@ def _keys(key) -> list[str]:
 def latest_per_key(history: DataFrame, key, order_col: str = "committed_at", as_of=None) -> DataFrame:
     """Per key, the row with the greatest ``order_col`` (not after ``as_of`` when given).
 
-    This is the source table as of a time, rebuilt from its row images. It is a hash
-    aggregation of ``max(struct(order_col, ...))``, so each map task first keeps one row per
-    key (map-side combine): a very busy key costs no more than its number of map partitions
+    This is the source table as of a time, rebuilt from its row images. It is an aggregation
+    of ``max(struct(order_col, ...))``, sorted by key on both sides of the shuffle; each map task
+    first keeps one row per key (map-side combine): a very busy key costs no more than its number of map partitions
     in the shuffle. Rows equal in key and ``order_col`` must be copies.
     """
     keys = _keys(key)

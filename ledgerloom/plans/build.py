@@ -2,12 +2,13 @@
 
 ``SavingsWarehouse`` wires the sources of one data folder to the syncs and models and keeps
 what it has built, so a report that needs the fact and the user dimension builds each once.
-Tables are written below a fresh folder of the shared storage (``spark.checkpoint.dir``), which
-also cuts the lineage between stages.
+Tables are written below a folder of the shared storage (``spark.checkpoint.dir``), which also
+cuts the lineage between stages: a fresh folder, or one that the caller names and opens again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,72 +22,19 @@ from ..sources.warehouse import Warehouse, materialize_view
 from . import models
 from .schedule import LAST_RUN, SYNC_RUNS, runs_up_to
 from .table_sync import PLANS, TRANSACTIONS, history_readers, run_schedule
-from .user_documents import sync_user_export
+from .user_documents import sync_user_export, synced_exports
 
 
 def _stamp(ts: datetime) -> str:
     return ts.strftime("%Y%m%d%H%M%S")
 
 
-SOURCE_TABLES = ("user_docs", "plan_history", "txn_history", "cdc_metadata")
-
-
-def source_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """A digest of the source files (paths, sizes, modification times) of a data folder.
-
-    Listed with Spark's binary-file source without reading file contents, and reduced to one
-    row, so it costs one small job whatever the number of files.
-    """
-    names = "|".join(SOURCE_TABLES)
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(data_dir)
-        .select("path", "length", "modificationTime")
-        .where(F.col("path").rlike(f"/({names})\\.parquet"))
-    )
-    row = files.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("length").alias("bytes"),
-        F.max("modificationTime").alias("latest"),
-        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h"),
-    ).first()
-    import hashlib
-
-    return hashlib.md5(f"{code_version()}|{data_dir}|{row.n}|{row.bytes}|{row.latest}|{row.h}".encode()).hexdigest()
-
-
-_CODE_VERSION: list[str] = []
-
-
-def code_version() -> str:
-    """A digest of this package's code and SQL, so models built by other code are never reused."""
-    if not _CODE_VERSION:
-        import hashlib
-        from pathlib import Path
-
-        digest = hashlib.md5()
-        package = Path(__file__).resolve().parent.parent
-        for path in sorted(package.rglob("*")):
-            if path.suffix in (".py", ".sql"):
-                digest.update(path.relative_to(package).as_posix().encode())
-                digest.update(path.read_bytes())
-        _CODE_VERSION.append(digest.hexdigest())
-    return _CODE_VERSION[0]
-
-
 class SavingsWarehouse:
-    """Sources of one data folder and the warehouse built from them."""
-
-    @classmethod
-    def materialized(cls, spark: SparkSession, data_dir: str) -> SavingsWarehouse:
-        """The warehouse whose models were built from the current source files, reused across
-        jobs: reports read the materialized star schema instead of rebuilding it. A change to
-        any source file gives a new fingerprint and so a fresh build."""
-        from ..session import shared_dir
+    """Sources of one data folder and the warehouse built from them.
 
-        root = f"{shared_dir(spark)}/ledgerloom/materialized/{source_fingerprint(spark, data_dir)}"
-        return cls(spark, data_dir, root=root)
+    With a ``root`` used before, models stay as they were built there and syncs resume after
+    their last committed run.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None, runs=SYNC_RUNS):
         apply_settings(spark)
@@ -132,13 +80,9 @@ class SavingsWarehouse:
         """The raw user table after the scheduled user syncs up to ``as_of``."""
         wanted = runs_up_to(as_of, self.runs)
         wh = self.user_sync
-        if not self._user_runs_done and wh.has("user_sync_runs"):
-            # Resume: the run log (one row per run) names the table each run left behind.
-            from .user_documents import RUN_STATS
-
-            for row in wh.table("user_sync_runs", RUN_STATS).orderBy("run_ts").collect():
-                self._user_runs_done.append(row.run_ts)
-                self._raw_users_after[row.run_ts] = row.raw_users_path
+        if not self._user_runs_done:
+            self._raw_users_after = synced_exports(wh)
+            self._user_runs_done = list(self._raw_users_after)
         for run_ts in wanted:
             if run_ts in self._user_runs_done:
                 continue
@@ -206,35 +150,40 @@ class SavingsWarehouse:
         stg = models.stg_users(self.replayed_users(as_of))
         return materialize_view(stg, "stg_users") if view else stg
 
-    def _build_star(self, as_of: datetime) -> None:
-        """Write dim_users, stg_savings_transactions and the fact, then commit them together."""
+    def _model(self, name: str, schema, as_of: datetime, build: Callable[[], DataFrame]) -> DataFrame:
+        """A model's table as of a run, built and written when first asked for."""
         wh = self.models_at(as_of)
-        dim_path = wh.stage("dim_users", models.dim_users(self.stg_users(as_of, view=False)))
-        stg = models.stg_savings_transactions(self.raw_txns_at(as_of), self.raw_plans_at(as_of))
-        stg_path = wh.stage("stg_savings_transactions", stg)
-        read = self.spark.read
-        dim = read.schema(schemas.DIM_USERS).parquet(dim_path)
-        staged = read.schema(schemas.STG_SAVINGS_TRANSACTIONS).parquet(stg_path)
-        fact_path = wh.stage("fact_savings_transactions", models.fact_savings_transactions(staged, dim))
-        wh.commit({"dim_users": dim_path, "stg_savings_transactions": stg_path, "fact_savings_transactions": fact_path}, as_of)
-        self._built[("star", as_of)] = True
-
-    def _star_table(self, name: str, schema, as_of: datetime) -> DataFrame:
-        if ("star", as_of) not in self._built and not self.models_at(as_of).has("fact_savings_transactions"):
-            self._build_star(as_of)
-        return self.models_at(as_of).table(name, schema)
+        if not wh.has(name):
+            wh.replace(name, build(), as_of)
+        return wh.table(name, schema)
 
     def dim_users(self, as_of: datetime = LAST_RUN) -> DataFrame:
-        return self._star_table("dim_users", schemas.DIM_USERS, as_of)
+        return self._model("dim_users", schemas.DIM_USERS, as_of, lambda: models.dim_users(self.stg_users(as_of, view=False)))
 
     def stg_savings_plan(self, as_of: datetime = LAST_RUN) -> DataFrame:
         return materialize_view(models.stg_savings_plan(self.raw_plans_at(as_of)), "stg_savings_plan")
 
     def stg_savings_transactions(self, as_of: datetime = LAST_RUN) -> DataFrame:
-        return self._star_table("stg_savings_transactions", schemas.STG_SAVINGS_TRANSACTIONS, as_of)
+        return self._model(
+            "stg_savings_transactions",
+            schemas.STG_SAVINGS_TRANSACTIONS,
+            as_of,
+            lambda: models.stg_savings_transactions(self.raw_txns_at(as_of), self.raw_plans_at(as_of)),
+        )
 
     def fact(self, as_of: datetime = LAST_RUN) -> DataFrame:
-        return self._star_table("fact_savings_transactions", schemas.FACT_SAVINGS_TRANSACTIONS, as_of)
+        return self._model(
+            "fact_savings_transactions",
+            schemas.FACT_SAVINGS_TRANSACTIONS,
+            as_of,
+            lambda: models.fact_savings_transactions(self.stg_savings_transactions(as_of), self.dim_users(as_of)),
+        )
+
+    def fact_measures(self, as_of: datetime = LAST_RUN) -> DataFrame:
+        """The fact without its users: read from the fact if it is built, else from transactions alone."""
+        if self.models_at(as_of).has("fact_savings_transactions"):
+            return self.fact(as_of).drop("user_key")
+        return models.fact_measures(self.raw_txns_at(as_of))
 
     # --- incremental models ---------------------------------------------------------------
     def stg_savings_transactions_incremental(self, first: datetime, second: datetime) -> DataFrame:

@@ -88,8 +88,11 @@ def attach_plan_owner(txns: DataFrame, plans: DataFrame) -> DataFrame:
 def stg_savings_transactions(raw_txns: DataFrame, raw_plans: DataFrame) -> DataFrame:
     """Staged transactions with the plan owner, lower-cased side, upper-cased currency and a
     never-NULL delete flag; deleted transactions stay."""
-    joined = attach_plan_owner(raw_txns, raw_plans)
-    return joined.select(
+    return _staged(attach_plan_owner(raw_txns, raw_plans))
+
+
+def _staged(txns: DataFrame) -> DataFrame:
+    return txns.select(
         "txn_id",
         "plan_id",
         "user_id",
@@ -121,6 +124,12 @@ def fact_savings_transactions(stg_txns: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+def fact_measures(raw_txns: DataFrame) -> DataFrame:
+    """The transaction fact without its user key, for reports that need neither plans nor users."""
+    live = _staged(raw_txns.withColumn("user_id", F.lit(None).cast("string"))).where(~F.col("is_deleted"))
+    return live.select("txn_id", "plan_id", "amount", "currency", "side", "rate", "txn_timestamp", event_date("txn_timestamp").alias("transaction_date"))
+
+
 def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
     """Calendar: one row per day with year, month, day, padded weekday name and month name."""
     days = date_spine(spark, start, end)

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,7 @@ from ..functions.dates import wall_clock
 from .. import schemas
 from ..operators import cdc
 from ..operators.merge import upsert
+from ..operators.relational import union_all
 from ..operators.snapshot import latest_per_key
 from ..sources.tables import land_typed
 from ..sources.warehouse import Warehouse
@@ -81,8 +82,16 @@ def sync_tables(
 
     ``readers[source_name](run_ts, since)`` returns the source rows as of the run stamped after
     the watermark ``since`` - for a JDBC source, ``extract_changes(scan_jdbc(...), since)``,
-    whose two comparisons Spark pushes into the source query.
+    whose two comparisons Spark pushes into the source query. Tables that the log shows as
+    synced by this run are left alone, so a repeated run changes nothing.
     """
+    logged = {}
+    if warehouse.has("sync_log"):
+        rows = warehouse.table("sync_log", SYNC_LOG).where(F.col("run_ts") == wall_clock(run_ts)).collect()
+        logged = {r.source_name: tuple(r) for r in rows}
+        tables = [t for t in tables if t.source_name not in logged]
+    if not tables:
+        return list(logged.values())
     checkpoints = current_checkpoints(warehouse, initial_checkpoints)
     versions: dict[str, str] = {}
     persisted = []
@@ -106,7 +115,7 @@ def sync_tables(
         log = warehouse.table("sync_log", SYNC_LOG).unionByName(warehouse.spark.createDataFrame(log_rows, SYNC_LOG))
         versions["sync_log"] = warehouse.stage("sync_log", log.coalesce(1))
         warehouse.commit(versions, run_ts)
-        return log_rows
+        return [*logged.values(), *log_rows]
     finally:
         for df in persisted:
             df.unpersist()
@@ -151,22 +160,19 @@ def missed_changes(raw: DataFrame, source: DataFrame, key: str, columns: list[st
 def run_changes(history: DataFrame, table: CapturedTable, runs, first_watermark: datetime | None) -> DataFrame:
     """Per scheduled run, the rows the timestamp sync extracts, split into inserts (a key no
     earlier run extracted), soft deletes (a known key arriving with a delete stamp) and updates."""
-    spark = history.sparkSession
-    seen = None
-    out = None
-    since = first_watermark or cdc.EPOCH
+    since, deltas = first_watermark or cdc.EPOCH, []
     for run_ts in runs:
-        delta = changed_as_of(history, table.key, run_ts, since).select(table.key, "deleted_at")
-        known = (seen.select(table.key).distinct().withColumn("_known", F.lit(True))) if seen is not None else None
-        flagged = delta.join(known, table.key, "left") if known is not None else delta.withColumn("_known", F.lit(None).cast("boolean"))
-        counts = flagged.agg(
-            F.count(F.lit(1)).alias("extracted"),
-            F.count_if(F.col("_known").isNull()).alias("inserted"),
-            F.count_if(F.col("_known").isNotNull() & F.col("deleted_at").isNull()).alias("updated"),
-            F.count_if(F.col("_known").isNotNull() & F.col("deleted_at").isNotNull()).alias("deleted"),
-        )
-        row = counts.select(wall_clock(run_ts).alias("run_ts"), F.lit(table.source_name).alias("source_name"), "*")
-        out = row if out is None else out.unionByName(row)
-        seen = delta.select(table.key) if seen is None else seen.unionByName(delta.select(table.key))
+        delta = changed_as_of(history, table.key, run_ts, since)
+        deltas.append(delta.select(table.key, "deleted_at", wall_clock(run_ts).alias("run_ts")))
         since = run_ts
-    return out
+    # Each run is extracted once; a key has at most one row per run.
+    first = F.min("run_ts").over(Window.partitionBy(table.key))
+    flagged = union_all(*deltas).withColumn("_known", F.col(table.key).isNotNull() & (first < F.col("run_ts")))
+    counts = flagged.groupBy("run_ts").agg(
+        F.count(F.lit(1)).alias("extracted"),
+        F.count_if(~F.col("_known")).alias("inserted"),
+        F.count_if(F.col("_known") & F.col("deleted_at").isNull()).alias("updated"),
+        F.count_if(F.col("_known") & F.col("deleted_at").isNotNull()).alias("deleted"),
+    )
+    every_run = history.sparkSession.range(1).select(F.explode(F.array(*map(wall_clock, runs))).alias("run_ts"))
+    return every_run.join(counts, "run_ts", "left").na.fill(0).select("run_ts", F.lit(table.source_name).alias("source_name"), *counts.columns[1:])

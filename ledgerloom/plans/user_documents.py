@@ -134,23 +134,32 @@ def current_checkpoints(warehouse: Warehouse, initial: DataFrame | None) -> Data
     return initial.select(*schemas.columns(schemas.CDC_METADATA))
 
 
+def synced_exports(warehouse: Warehouse) -> dict[datetime, str | None]:
+    """The committed runs in order, each with the path of the raw user table it left behind."""
+    if not warehouse.has("user_sync_runs"):
+        return {}
+    return {r.run_ts: r.raw_users_path for r in warehouse.table("user_sync_runs", RUN_STATS).orderBy("run_ts").collect()}
+
+
 def sync_user_export(
     warehouse: Warehouse,
     export_lines: DataFrame,
     run_ts: datetime,
     initial_checkpoints: DataFrame | None = None,
+    with_versions: dict[str, str] | None = None,
 ) -> dict:
     """One hash-based sync run of one export into ``raw_users``; returns the run statistics.
 
     Writes only when the run has changes; the checkpoint (lines fetched) is written with the
-    table and both become current in one commit. An empty export leaves the checkpoint alone.
+    table and both become current in one commit, along with ``with_versions`` of the caller. An
+    empty export leaves the checkpoint alone.
     """
     spark = warehouse.spark
     if export_lines.isEmpty():
         stats = {"run_ts": run_ts, "fetched": 0, "unusable": 0, "inserted": 0, "updated": 0, "unchanged": 0}
         stats["raw_users_path"] = warehouse.path("raw_users")
         log = warehouse.table("user_sync_runs", RUN_STATS).unionByName(spark.createDataFrame([stats], RUN_STATS))
-        warehouse.commit({"user_sync_runs": warehouse.stage("user_sync_runs", log.coalesce(1))}, run_ts)
+        warehouse.commit({"user_sync_runs": warehouse.stage("user_sync_runs", log.coalesce(1)), **(with_versions or {})}, run_ts)
         return stats
     raw = warehouse.table("raw_users", schemas.RAW_USERS)
     lines = Observation("export_lines")
@@ -172,7 +181,7 @@ def sync_user_export(
             "updated": counts.get("update", 0),
             "unchanged": counts.get("unchanged", 0),
         }
-        versions = {}
+        versions = dict(with_versions or {})
         if stats["inserted"] + stats["updated"] > 0:
             stamp = wall_clock(run_ts)
             changes = classified.where(F.col("change") != "unchanged").select(
@@ -205,8 +214,9 @@ def sync_user_documents(
     runs,
     initial_checkpoints: DataFrame | None = None,
 ) -> DataFrame:
-    """Sync each export in run order; returns the raw user table after the last run."""
-    for run_ts in runs:
+    """Sync each export not synced before, in run order; returns the raw user table after the last run."""
+    done = synced_exports(warehouse)
+    for run_ts in (r for r in runs if r not in done):
         export = user_docs.where(F.col("snapshot_at") == wall_clock(run_ts))
         sync_user_export(warehouse, export, run_ts, initial_checkpoints)
     return warehouse.table("raw_users", schemas.RAW_USERS)

@@ -1,3 +1,4 @@
+import functools
 import os
 import sys
 import tempfile
@@ -42,3 +43,11 @@ def scratch(spark):
     from ledgerloom.session import new_work_dir
 
     return new_work_dir(spark, "tests")
+
+
+@pytest.fixture(scope="session")
+def warehouses(spark):
+    """Per data folder, one warehouse that tests of reports share, so the models are built once."""
+    from ledgerloom.plans.build import SavingsWarehouse
+
+    return functools.cache(lambda data_dir: SavingsWarehouse(spark, data_dir))

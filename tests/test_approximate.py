@@ -15,7 +15,7 @@ def _within(estimate, exact, rel=0.05):
 
 def test_distinct_estimates_within_five_percent(spark, small_dir, odd_dir):
     for data_dir in (small_dir, odd_dir):
-        wh = SavingsWarehouse.materialized(spark, data_dir)
+        wh = SavingsWarehouse(spark, data_dir)
         fact, dim = wh.fact(), wh.dim_users()
         exact = {r.transaction_date: r.n for r in fact.groupBy("transaction_date").agg(F.count_distinct("user_key").alias("n")).collect()}
         got = {r.transaction_date: r.active_users for r in jobs.approx_active_users_daily(spark, data_dir).collect()}
@@ -36,7 +36,7 @@ def test_small_groups_are_exact_and_large_ones_close(spark):
 
 
 def test_percentiles_pick_a_value_near_the_rank(spark, small_dir):
-    fact = SavingsWarehouse.materialized(spark, small_dir).fact()
+    fact = SavingsWarehouse(spark, small_dir).fact()
     amounts = {}
     for r in fact.where(F.col("amount").isNotNull()).select("currency", "amount").collect():
         amounts.setdefault(r.currency, []).append(r.amount)

@@ -28,8 +28,9 @@ def test_as_of_cut_and_change_filter_are_pushed_to_the_scan(spark, small_dir):
     assert "GreaterThan(updated_at,2025-10-01" in changed and "GreaterThan(deleted_at,2025-10-01" in changed
 
 
-def test_reports_prune_columns(spark, small_dir):
-    plan = _plan(jobs.daily_fx_rates(spark, small_dir))
+def test_reports_prune_columns(spark, small_dir, warehouses):
+    warehouses(small_dir).fact()
+    plan = _plan(jobs.daily_fx_rates(spark, small_dir, warehouses(small_dir)))
     read_schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
     assert read_schemas and all("user_key" not in line and "plan_id" not in line for line in read_schemas)
 
