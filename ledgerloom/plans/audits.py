@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import hours_between, micros_between, month_start, seconds_between, wall_clock
 from ..functions.documents import json_type
+from ..functions.money import NGN_SUM, ngn
 from ..operators.merge import patch_by_key
 from ..operators.ordering import previous_in_order
 from ..operators.relational import order_changes, take_matching
@@ -244,3 +245,35 @@ def transaction_rule_failures(txn_history: DataFrame, plan_history: DataFrame) -
     reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
     flagged = checked.select("txn_id", "committed_at", F.array_sort(reasons).alias("reasons"))
     return flagged.where(F.size("reasons") > 0)
+
+
+def month_close_restatement(txn_history: DataFrame, as_of: datetime) -> DataFrame:
+    """Naira volume per closed month as known at its close and now, and what changed in between.
+
+    A month closes when the next one begins. An image is what was known at the close of its own
+    month if it was committed by then and the next image of its transaction was not.
+    """
+    following = F.lead("committed_at").over(Window.partitionBy("txn_id").orderBy("committed_at"))
+    images = txn_history.where(F.col("committed_at") <= wall_clock(as_of)).distinct().withColumn("_next", following)
+    month = month_start("txn_timestamp")
+    close = wall_clock(F.add_months(month, 1))
+    live = images.where(F.col("deleted_at").isNull() & (close <= wall_clock(as_of)))
+    at_close = (F.col("committed_at") <= close) & (F.col("_next").isNull() | (F.col("_next") > close))
+    value = F.coalesce(ngn(), F.lit(0))
+    known = live.groupBy("txn_id", month.alias("month")).agg(
+        F.max(F.when(at_close, value)).alias("closed"), F.max(F.when(F.col("_next").isNull(), value)).alias("current")
+    )
+
+    def total(amount, condition=F.lit(True)):
+        return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0)).cast(NGN_SUM)
+
+    closed, current = F.col("closed"), F.col("current")
+    return known.where(closed.isNotNull() | current.isNotNull()).groupBy("month").agg(
+        F.count("closed").alias("closed_count"),
+        total(closed).alias("closed_ngn"),
+        total(current, closed.isNull()).alias("added_ngn"),
+        total(closed, current.isNull()).alias("removed_ngn"),
+        total(current - closed).alias("corrected_ngn"),
+        F.count("current").alias("current_count"),
+        total(current).alias("current_ngn"),
+    )

@@ -236,6 +236,11 @@ def change_volume_daily(spark: SparkSession, data_dir: str, warehouse: SavingsWa
     return audits.change_volume_daily({"plan_history": (wh.plan_history, "plan_id"), "txn_history": (wh.txn_history, "txn_id")})
 
 
+def month_close_restatement(spark: SparkSession, data_dir: str, warehouse: SavingsWarehouse | None = None) -> DataFrame:
+    """Month-end naira volume as known at each month's close against what is known at the last run."""
+    return audits.month_close_restatement(_open(spark, data_dir, warehouse).txn_history, LAST_RUN)
+
+
 def late_arrival_audit(spark: SparkSession, data_dir: str, warehouse: SavingsWarehouse | None = None) -> DataFrame:
     return audits.late_arrival_audit(_open(spark, data_dir, warehouse).txn_history)
 
