@@ -75,14 +75,17 @@ class SuffixIndex:
         self.levels: list[tuple[int, DataFrame]] = []
 
     def _run(self, suffixes: DataFrame) -> DataFrame:
-        return saved(suffixes.repartition(partitions(suffixes.sparkSession), "key").sortWithinPartitions("key"), "suffixes")
+        # Ordered by place as well, so that the suffixes of a very common anchor spread over several ranges.
+        order = [c for c in ("key", "doc_id", "first") if c in suffixes.columns]
+        return saved(suffixes.repartitionByRange(partitions(suffixes.sparkSession), *order).sortWithinPartitions(*order), "suffixes")
 
     def add(self, suffixes: DataFrame) -> DataFrame:
         """Index a batch; returns the keys that it holds twice or shares with an earlier batch."""
         run = self._run(suffixes)
-        found = run.groupBy("key").agg(F.count("*").alias("held")).where("held > 1").select("key")
+        held = run.groupBy("key").agg(F.count("*").alias("held"))
+        found = held.where("held > 1").select("key")
         for _, level in self.levels:
-            found = found.union(run.join(level.select("key"), "key", "left_semi").select("key"))
+            found = found.union(held.join(level.select("key").distinct(), "key", "left_semi").select("key"))
         found = saved(found.distinct(), "suffix-matches")
         self.levels.append((1, run))
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
