@@ -161,10 +161,11 @@ def repeated_spans(docs: DataFrame, window: int = 400, batches: int = 3, block_r
     part = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
     listed = saved(_suffixes(docs, window), "suffix-list")
     keys = functools.reduce(DataFrame.union, [index.add(listed.where(part == i)) for i in range(batches)]).distinct()
-    held = index.suffixes().join(keys, "key")
     # Suffixes whose windows all occur elsewhere are whole repeats; one of each kind still stands for it below.
-    kinds = saved(held.groupBy("key", "around").agg(F.count("*").alias("held"), F.min(F.struct("doc_id", "first", "before", "more")).alias("one")), "suffix-kinds")
-    whole = held.join(kinds.where("held > 1").select("key", "around"), ["key", "around"]).select("doc_id", F.col("first").alias("start"), (F.col("first") + F.col("more") + window).alias("end"))
+    # They are counted before any join, so a very common one is a few rows by then.
+    kinds = index.suffixes().groupBy("key", "around").agg(F.count("*").alias("held"), F.min(F.struct("doc_id", "first", "before", "more")).alias("one"))
+    kinds = saved(kinds.join(keys, "key", "left_semi"), "suffix-kinds")
+    whole = index.suffixes().join(kinds.where("held > 1").select("key", "around"), ["key", "around"]).select("doc_id", F.col("first").alias("start"), (F.col("first") + F.col("more") + window).alias("end"))
     unlike = kinds.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1").select("key")
     wanted = saved(kinds.join(unlike, "key").select("key", "one.*"), "suffix-candidates")
     return whole.union(_windows(docs, wanted, window, block_rows))
