@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import hours_between, micros_between, month_start, seconds_between, wall_clock
@@ -33,6 +33,23 @@ def orphan_plans(plan_source: DataFrame, parsed_docs: DataFrame) -> DataFrame:
     return orphans.select("plan_id", "customer_uid", F.col("deleted_at").isNotNull().alias("is_deleted"))
 
 
+def plain_key(key: Column | str) -> Column:
+    """A user key without stray spaces; bare digits become ``user_`` and at least six digits."""
+    rest = F.regexp_replace(key, r"\A +| +\z", "")
+    digits = F.regexp_replace(rest, r"\A0+", "")
+    padded = F.when(F.length(digits) < 6, F.lpad(digits, 6, "0")).otherwise(digits)
+    return F.when(rest.rlike(r"\A[0-9]+\z"), F.concat(F.lit("user_"), padded)).otherwise(rest)
+
+
+def recover_plan_owners(orphans: DataFrame, users: DataFrame) -> DataFrame:
+    """Per orphan plan, how many users have the plain form of its owner's key, and which if just one."""
+    forms = users.groupBy(plain_key("uid").alias("_form")).agg(F.count(F.lit(1)).alias("_n"), F.min("uid").alias("_uid"))
+    found = orphans.withColumn("_form", plain_key("customer_uid")).join(forms, "_form", "left")
+    return found.select(
+        "plan_id", "customer_uid", F.coalesce("_n", F.lit(0)).cast("bigint").alias("candidates"), F.when(F.col("_n") == 1, F.col("_uid")).alias("recovered_uid")
+    )
+
+
 def users_without_plans(winners: DataFrame, plan_source: DataFrame, export_at: datetime) -> DataFrame:
     """Winning users of one export that own no plan of the source (deleted plans included)."""
     users = winners.where(F.col("snapshot_at") == wall_clock(export_at)).select("uid")

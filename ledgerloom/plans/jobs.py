@@ -19,11 +19,11 @@ from ..functions.dates import wall_clock
 from ..operators import cdc
 from ..operators.checks import run_checks
 from ..sources.warehouse import materialize_view
-from . import audits, incremental, reports, user_documents, user_history
+from . import accounts, audits, incremental, reports, user_documents, user_history
 from .build import SavingsWarehouse
 from .models import data_freshness as freshness_model
-from .schedule import FRESHNESS_AS_OF, LAST_RUN, PREVIOUS_RUN, SYNC_RUNS
-from .table_sync import PLANS, SYNC_LOG, TRANSACTIONS, missed_changes
+from .schedule import FRESHNESS_AS_OF, LAST_RUN, PREVIOUS_RUN, REPAIR_RUN, SYNC_RUNS
+from .table_sync import PLANS, SYNC_LOG, TRANSACTIONS, missed_changes, repair_tables
 
 
 def _open(spark: SparkSession, data_dir: str, warehouse: SavingsWarehouse | None) -> SavingsWarehouse:
@@ -83,6 +83,14 @@ def missed_backdated_changes(spark: SparkSession, data_dir: str, warehouse: Savi
     return missed_changes(raw, source, "txn_id", [c for c in source.columns])
 
 
+def repair_raw_tables(spark: SparkSession, data_dir: str, warehouse: SavingsWarehouse | None = None) -> DataFrame:
+    """Both raw tables brought in line with their sources after the syncs; returns the transactions."""
+    wh = _open(spark, data_dir, warehouse)
+    synced = wh.table_sync()
+    repair_tables(synced, {PLANS: wh.plan_source(REPAIR_RUN), TRANSACTIONS: wh.txn_source(REPAIR_RUN)}, REPAIR_RUN)
+    return synced.table(TRANSACTIONS.raw_table, TRANSACTIONS.schema)
+
+
 def data_freshness(spark: SparkSession, data_dir: str, warehouse: SavingsWarehouse | None = None) -> DataFrame:
     """Latest extraction time and its age for each raw table (a view)."""
     wh = _open(spark, data_dir, warehouse)
@@ -206,6 +214,12 @@ def orphan_plans(spark: SparkSession, data_dir: str, warehouse: SavingsWarehouse
     return audits.orphan_plans(wh.plan_source(LAST_RUN), wh.parsed_docs())
 
 
+def recover_plan_owners(spark: SparkSession, data_dir: str, warehouse: SavingsWarehouse | None = None) -> DataFrame:
+    """Owners of orphan plans whose key was only exported with stray spaces or as a number."""
+    wh = _open(spark, data_dir, warehouse)
+    return audits.recover_plan_owners(orphan_plans(spark, data_dir, wh), wh.winners().select("uid").distinct())
+
+
 # --- source audits -----------------------------------------------------------------------------
 
 def orphan_transactions(spark: SparkSession, data_dir: str, warehouse: SavingsWarehouse | None = None) -> DataFrame:
@@ -377,6 +391,17 @@ def heavy_hitter_plans(spark: SparkSession, data_dir: str, warehouse: SavingsWar
     return reports.heavy_hitter_plans(_open(spark, data_dir, warehouse).fact_measures(LAST_RUN))
 
 
+def monthly_plan_statements(spark: SparkSession, data_dir: str, warehouse: SavingsWarehouse | None = None) -> DataFrame:
+    """Account statements per plan, currency and month, with the closing balance in naira."""
+    return accounts.monthly_plan_statements(_open(spark, data_dir, warehouse).fact_measures(LAST_RUN))
+
+
+def plan_missed_contributions(spark: SparkSession, data_dir: str, warehouse: SavingsWarehouse | None = None) -> DataFrame:
+    """Due, paid and lately missed periods of each live plan against its schedule."""
+    wh = _open(spark, data_dir, warehouse)
+    return accounts.plan_missed_contributions(wh.stg_savings_plan(LAST_RUN), wh.fact_measures(LAST_RUN))
+
+
 # --- streaming -------------------------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, data_dir: str, warehouse: SavingsWarehouse | None):

@@ -1,65 +1,4 @@
 -- Distinct users with a live transaction per day.
-WITH docs AS (
-  SELECT snapshot_at, body AS line,
-         CASE WHEN json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT' THEN body END AS body
-  FROM user_docs),
-parsed AS (
-  SELECT snapshot_at, line AS body, body AS j, body IS NOT NULL AS is_object,
-         coalesce(CASE WHEN is_object AND json_type(j, '/_id') = 'OBJECT' THEN CASE WHEN json_type(j, '/_id/$oid') = 'VARCHAR' THEN json_extract_string(j, '/_id/$oid') END END,
-                  CASE WHEN json_type(j, '/_id') = 'VARCHAR' THEN json_extract_string(j, '/_id') END) AS oid,
-         CASE WHEN is_object AND (json_type(j, '/Uid') = 'VARCHAR' OR json_type(j, '/Uid') IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE'))
-              THEN json_extract_string(j, '/Uid') END AS uid,
-         CASE WHEN json_type(j, '/firstName') = 'VARCHAR' THEN json_extract_string(j, '/firstName') END AS first_name,
-         CASE WHEN json_type(j, '/lastName') = 'VARCHAR' THEN json_extract_string(j, '/lastName') END AS last_name,
-         CASE WHEN json_type(j, '/occupation') = 'VARCHAR' THEN json_extract_string(j, '/occupation') END AS occupation,
-         CASE WHEN json_type(j, '/state') = 'VARCHAR' THEN json_extract_string(j, '/state') END AS state,
-         coalesce(is_object AND list_contains(json_keys(j), 'state'), false) AS has_state,
-         CASE WHEN is_object THEN list_sort(list_distinct(list_filter(json_keys(j),
-              lambda k: k NOT IN ('_id', 'Uid', 'firstName', 'lastName', 'occupation', 'state'))))
-              ELSE [] END AS extra_fields
-  FROM docs),
-usable AS (SELECT * FROM parsed WHERE is_object AND uid IS NOT NULL AND uid <> ''),
-winners AS (
-  SELECT DISTINCT ON (snapshot_at, uid) snapshot_at, uid, oid, j, first_name, last_name, occupation, state,
-         '{' || array_to_string(list_transform(list_sort(list_filter(json_keys(j), lambda k: k <> '_id')), lambda k: to_json(k) || ': ' || CASE WHEN json_type(j, '/' || k) = 'OBJECT' THEN '{' || array_to_string(list_transform(list_sort(json_keys(json_extract(j, '/' || k))), lambda k2: to_json(k2) || ':' || json(json_extract(j, '/' || k || '/' || k2))), ',') || '}' ELSE json(json_extract(j, '/' || k)) END), ', ') || '}' AS canon
-  FROM usable ORDER BY snapshot_at, uid, oid DESC NULLS LAST, body DESC),
-raw_users_seq AS (
-  SELECT *, lag(canon) OVER (PARTITION BY uid ORDER BY snapshot_at) AS prev_canon FROM winners
-  WHERE snapshot_at IN (TIMESTAMP '2025-07-01 00:00:00', TIMESTAMP '2025-10-01 00:00:00', TIMESTAMP '2026-01-01 00:00:00')),
-raw_users_last AS (SELECT DISTINCT ON (uid) * FROM raw_users_seq ORDER BY uid, snapshot_at DESC),
-raw_users AS (
-  SELECT l.uid, l.first_name, l.last_name, l.occupation, l.state, md5(l.canon) AS record_hash,
-         s.extracted_at, s.updated_at
-  FROM raw_users_last l JOIN (
-    SELECT uid, min(snapshot_at) AS extracted_at,
-           max(CASE WHEN prev_canon IS NULL OR prev_canon <> canon THEN snapshot_at END) AS updated_at
-    FROM raw_users_seq GROUP BY uid) s USING (uid)),
-stg_users AS (
-  SELECT uid AS user_id, CASE WHEN first_name IS NULL THEN NULL ELSE array_to_string(list_transform(regexp_extract_all(lower(trim(first_name, ' ')), '[\p{L}\p{N}]+|[^\p{L}\p{N}]+'), lambda r: CASE WHEN regexp_matches(r, '^[\p{L}\p{N}]') THEN upper(substring(r, 1, 1)) || substring(r, 2) ELSE r END), '') END AS first_name, CASE WHEN last_name IS NULL THEN NULL ELSE array_to_string(list_transform(regexp_extract_all(lower(trim(last_name, ' ')), '[\p{L}\p{N}]+|[^\p{L}\p{N}]+'), lambda r: CASE WHEN regexp_matches(r, '^[\p{L}\p{N}]') THEN upper(substring(r, 1, 1)) || substring(r, 2) ELSE r END), '') END AS last_name,
-         lower(trim(occupation, ' ')) AS occupation, upper(trim(state, ' ')) AS state_code,
-         coalesce(updated_at, extracted_at) AS record_timestamp
-  FROM raw_users WHERE uid IS NOT NULL),
-dim_users AS (
-  SELECT user_id || '_' || strftime(record_timestamp, '%Y%m%d%H%M%S') AS user_key, user_id, first_name, last_name,
-         occupation, state_code, record_timestamp AS effective_start_date, DATE '9999-12-31' AS effective_end_date,
-         true AS is_current
-  FROM stg_users),
-raw_plans AS (
-  SELECT * FROM (SELECT DISTINCT ON (plan_id) * FROM plan_history
-                 WHERE committed_at <= TIMESTAMP '2026-01-01 00:00:00' ORDER BY plan_id, committed_at DESC)
-  WHERE updated_at IS NOT NULL OR deleted_at IS NOT NULL),
-raw_txns AS (
-  SELECT * FROM (SELECT DISTINCT ON (txn_id) * FROM txn_history
-                 WHERE committed_at <= TIMESTAMP '2026-01-01 00:00:00' ORDER BY txn_id, committed_at DESC)
-  WHERE updated_at IS NOT NULL OR deleted_at IS NOT NULL),
-stg_txns AS (
-  SELECT t.txn_id, t.plan_id, p.customer_uid AS user_id, t.amount, lower(t.side) AS side,
-         upper(t.currency) AS currency, t.rate, t.txn_timestamp, t.updated_at, t.deleted_at,
-         t.deleted_at IS NOT NULL AS is_deleted
-  FROM raw_txns t LEFT JOIN raw_plans p ON p.plan_id = t.plan_id),
-fact AS (
-  SELECT t.txn_id, d.user_key, t.plan_id, t.amount, t.currency, t.side, t.rate, t.txn_timestamp,
-         CAST(t.txn_timestamp AS DATE) AS transaction_date
-  FROM stg_txns t LEFT JOIN dim_users d ON d.user_id = t.user_id AND d.is_current
-  WHERE NOT t.is_deleted)
+-- include documents
+-- include models
 SELECT transaction_date, count(DISTINCT user_key) AS active_users FROM fact GROUP BY 1

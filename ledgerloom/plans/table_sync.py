@@ -12,8 +12,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -157,6 +158,25 @@ def missed_changes(raw: DataFrame, source: DataFrame, key: str, columns: list[st
     return joined.select(key, status.alias("status")).where(F.col("status").isNotNull())
 
 
+def repaired(raw: DataFrame, source: DataFrame, key: str, repair_ts: datetime) -> DataFrame:
+    """The raw table in line with the source as of now: rows that agree in every source column
+    keep their extraction time, all others carry ``repair_ts``; rows gone from the source go."""
+    stored = raw.select(*[F.col(c).alias(f"_raw_{c}") for c in [*source.columns, "extracted_at"]])
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_raw_{c}")) for c in source.columns])
+    joined = source.join(stored, F.col(key) == F.col(f"_raw_{key}"), "left")
+    kept = F.when(same & F.col("_raw_extracted_at").isNotNull(), F.col("_raw_extracted_at")).otherwise(wall_clock(repair_ts))
+    return joined.select(*source.columns, kept.alias("extracted_at"))
+
+
+def repair_tables(warehouse: Warehouse, sources: dict[CapturedTable, DataFrame], repair_ts: datetime) -> None:
+    """Repair several raw tables in one commit; the stored watermarks stay as they are."""
+    versions = {}
+    for table, source in sources.items():
+        raw = warehouse.table(table.raw_table, table.schema)
+        versions[table.raw_table] = warehouse.stage(table.raw_table, land_typed(repaired(raw, source, table.key, repair_ts), table.schema))
+    warehouse.commit(versions, repair_ts)
+
+
 def run_changes(history: DataFrame, table: CapturedTable, runs, first_watermark: datetime | None) -> DataFrame:
     """Per scheduled run, the rows the timestamp sync extracts, split into inserts (a key no
     earlier run extracted), soft deletes (a known key arriving with a delete stamp) and updates."""
