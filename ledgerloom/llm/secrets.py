@@ -9,7 +9,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,7 +23,16 @@ KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api_?key|credentials?|auth|private_?key|access_?key)["']?\x20*[:=]\x20*["']?([^\s"'<>,;]+)""", re.IGNORECASE | re.ASCII)
+NAME = r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api_?key|credentials?|auth|private_?key|access_?key)["']?\x20*[:=]\x20*"""
+# A value in quotes runs to the closing quote. Without quotes it runs to the next space, and a mark
+# such as a comma ends it only at the end of a word, before a tag or before the next name and value.
+CONTEXT = re.compile(
+    rf"""{NAME}(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|["']?(?!{NAME})("""
+    r"""(?:[^\s"'<>,;&]|(?!["'>,;]["'<>,;.)\]}]{0,3}(?:\s|\Z)|</?[a-z][^<>]*>|["',;&]{1,3}[a-z_][\w.-]*["']?\x20?[:=])["'<>,;&])+))""",
+    re.IGNORECASE | re.ASCII,
+)
+# Eight random letters of one case cost 37.6, less where they hold a short word by chance.
+LEAST_COST = 36.0
 
 # Common words of passwords, most common first.
 WORDS = (
@@ -31,7 +42,7 @@ WORDS = (
     "august october november december computer internet google apple orange banana cheese cookie coffee chocolate "
     "flower purple yellow silver golden diamond tiger eagle falcon charlie jordan thomas daniel jessica jennifer andrew "
     "hunter ranger soldier killer pepper ginger maggie buster soccer hockey player london paris berlin madrid example "
-    "sample none null true false value string key your my the new old"
+    "sample none null true false value string key your my the new old required disabled enabled optional provided"
 ).split()
 RANK = {word: rank for rank, word in enumerate(WORDS, 1)}
 LONGEST_WORD = max(map(len, WORDS))
@@ -41,15 +52,17 @@ LEET = str.maketrans("013457@$", "oieastas")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
 
 
-def _alphabet(char: str) -> int:
-    return 10 if char.isdigit() else 26 if char.isalpha() else 33
+def _alphabet(value: str) -> int:
+    """How many characters there are of the kinds that the value uses."""
+    other = not all(c.isdigit() or c.islower() or c.isupper() for c in value)
+    return 10 * any(map(str.isdigit, value)) + 26 * any(map(str.islower, value)) + 26 * any(map(str.isupper, value)) + 33 * other
 
 
 def guess_cost(value: str) -> float:
     """Log2 of the guesses that the cheapest segmentation of the whole value takes."""
     low = value.lower()
     plain, best = low.translate(LEET), [0.0] + [math.inf] * len(value)
-    dates: dict[int, list[int]] = {}
+    alphabet, dates = _alphabet(value), {}
     for start in range(len(value)):
         if found := DATE.match(value, start):
             dates.setdefault(found.end(), []).append(start)
@@ -58,7 +71,7 @@ def guess_cost(value: str) -> float:
         if end > 1:
             repeat = repeat if low[end - 1] == low[end - 2] else end - 1
             walk = walk if (low[end - 2], low[end - 1]) in BESIDE else end - 1
-        cost = best[end - 1] + math.log2(_alphabet(low[end - 1]))
+        cost = best[end - 1] + math.log2(alphabet)
         for start in range(max(0, end - LONGEST_WORD), end - 1):
             if rank := RANK.get(plain[start:end]):
                 changed = (value[start:end] != low[start:end]) + (plain[start:end] != low[start:end])
@@ -66,14 +79,25 @@ def guess_cost(value: str) -> float:
         for start in dates.get(end, ()):
             cost = min(cost, best[start] + math.log2(366 * 100))
         if end - repeat > 2:
-            cost = min(cost, best[repeat] + math.log2(_alphabet(low[repeat]) * (end - repeat)))
+            cost = min(cost, best[repeat] + math.log2(alphabet * (end - repeat)))
         if end - walk > 2:
             cost = min(cost, best[walk] + math.log2(2 * 47 * (end - walk)))
         best[end] = cost
     return best[-1]
 
 
-def secret_spans(text: str, least_cost: float = 40.0) -> list[tuple[int, int, int]]:
+def _values(text: str) -> Iterator[tuple[int, int]]:
+    """Where each value in a credential context starts and ends."""
+    return (m.span(m.lastindex) for m in CONTEXT.finditer(text))
+
+
+def _reach(spans: list[tuple[int, int, int]]) -> tuple[list[int], list[int]]:
+    """The sorted starts of spans, and how far the first 0, 1, 2, ... of them reach."""
+    ordered = sorted(spans)
+    return [start for start, _, _ in ordered], list(accumulate((end for _, _, end in ordered), max, initial=0))
+
+
+def secret_spans(text: str, least_cost: float = LEAST_COST) -> list[tuple[int, int, int]]:
     """All spans as (start, kind's place in KINDS, end), in that order; offsets in code points.
 
     ``guess`` is a value in a credential context that costs 2**least_cost guesses or more and
@@ -85,10 +109,10 @@ def secret_spans(text: str, least_cost: float = 40.0) -> list[tuple[int, int, in
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     if ":" in text or "=" in text:
-        fixed = list(spans)
-        for m in CONTEXT.finditer(text):
-            if not any(start <= m.start(1) and m.end(1) <= end for start, _, end in fixed) and guess_cost(m[1]) >= least_cost:
-                spans.append((m.start(1), 3, m.end(1)))
+        starts, reach = _reach(spans)
+        for start, end in _values(text):
+            if reach[bisect_right(starts, start)] < end and guess_cost(text[start:end]) >= least_cost:
+                spans.append((start, 3, end))
     return sorted(spans)
 
 
@@ -102,7 +126,7 @@ def _mapped(docs: DataFrame, work, columns: str, id_col: str, text_col: str) ->
     return rows.mapInArrow(work, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {columns}")
 
 
-def find_secrets(docs: DataFrame, least_cost: float = 40.0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_secrets(docs: DataFrame, least_cost: float = LEAST_COST, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Secrets of every whole text: doc_id, n_assign, n_access, n_hex, n_guess, base_sha256, spans.
 
     base_sha256 is the digest of the fixed patterns' spans alone. Null and empty texts have none.
@@ -121,17 +145,22 @@ def find_secrets(docs: DataFrame, least_cost: float = 40.0, id_col: str = "doc_i
     return _mapped(docs, scan, "n_assign bigint, n_access bigint, n_hex bigint, n_guess bigint, base_sha256 string, spans string", id_col, text_col)
 
 
-def redact(text: str, mark: str = "[secret]", least_cost: float = 40.0) -> str:
-    """The text with each run of overlapping secrets replaced by a mark."""
-    out, done = [], 0
-    for start, _, end in secret_spans(text, least_cost):
+def redact(text: str, mark: str = "[secret]", least_cost: float = LEAST_COST) -> str:
+    """The text with each run of overlapping secrets replaced by a mark.
+
+    Where a secret covers part of a value in a credential context, the whole value goes.
+    """
+    out, done, spans = [], 0, secret_spans(text, least_cost)
+    starts, reach = _reach(spans)
+    wider = [(start, 3, end) for start, end in _values(text) if reach[bisect_left(starts, end)] > start] if spans else []
+    for start, _, end in sorted(spans + wider):
         if start >= done:
             out += [text[done:start], mark]
         done = max(done, end)
     return "".join(out) + text[done:]
 
 
-def redact_secrets(docs: DataFrame, least_cost: float = 40.0, text_col: str = "text") -> DataFrame:
+def redact_secrets(docs: DataFrame, least_cost: float = LEAST_COST, text_col: str = "text") -> DataFrame:
     """The same rows and columns with the secrets in the text replaced by a mark; null stays null."""
 
     def masked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from ledgerloom.llm.feistel import permuted, read_records, write_training_order
 from ledgerloom.llm.packing import best_fit, pack_documents
 from ledgerloom.llm.prefix_bpe import PrefixTable, TextEncoder, Vocabulary, encode_documents, read_ranks, round_trip
 from ledgerloom.llm.repeated_spans import SuffixIndex, remove_repeats
-from ledgerloom.llm.secrets import find_secrets, guess_cost, redact
+from ledgerloom.llm.secrets import LEAST_COST, find_secrets, guess_cost, redact
 from ledgerloom.llm.shingle_join import in_common, link_similar
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, hub long"
@@ -195,6 +195,31 @@ def test_secrets(spark):
     assert guess_cost("password1999") < guess_cost("qwertyuiop77") < guess_cost("kV9#xQ2!mZ7p")
 
 
+@pytest.mark.parametrize(
+    "text, masked",
+    [
+        # Invented credentials.
+        ("pwd: xK9#vQ2m.", "pwd: [secret]"),
+        ("password: aB#9xK!2", "password: [secret]"),
+        ('password="aB3;xK9#qL2!vM7" x', 'password="[secret]" x'),
+        ("pwd: aB3;xK9#qL2!vM7, x", "pwd: [secret], x"),
+        ("password: Summer#Zq9! x", "[secret] x"),
+        ("password: Summer#1 x", "[secret] x"),
+        ("Server=x;Pwd=abc;Database=customers", "Server=x;Pwd=abc;Database=customers"),
+        ("auth: required, pwd: Summer2024!", "auth: required, pwd: Summer2024!"),
+    ],
+)
+def test_whole_values_are_masked(text, masked):
+    assert redact(text) == masked
+
+
+def test_random_values_of_eight_characters_are_secrets():
+    pick = np.random.default_rng(5)
+    for alphabet in ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", "".join(map(chr, range(33, 127)))):
+        values = ["".join(pick.choice(list(alphabet), 8)) for _ in range(500)]
+        assert np.mean([guess_cost(v) >= LEAST_COST for v in values]) > 0.9
+
+
 def test_training_order(spark, docs, scratch):
     for size in (1, 2, 5, 64, 1000):
         assert sorted(permuted(np.arange(size), size, 7)) == list(range(size))
