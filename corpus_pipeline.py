@@ -17,24 +17,41 @@ from ledgerloom.llm.secrets import redact_secrets
 from ledgerloom.llm.shingle_join import link_similar
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _with_rows(docs: DataFrame) -> DataFrame:
+    """The documents with ``row``, which no two share: doc_id, or a number above all of them where it is null or repeated.
+
+    Only the rows that get a new number are written, so that they keep it.
+    """
+    repeated = saved(docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("shared")), "shared-ids")
+    if repeated.isEmpty():
+        return docs.withColumn("row", F.col("doc_id"))
+    shared, same = F.broadcast(repeated), F.col("doc_id").eqNullSafe(F.col("shared"))
+    above = docs.agg(F.coalesce(F.max("doc_id"), F.lit(0)) + 1).first()[0]
+    renamed = saved(docs.join(shared, same, "left_semi").withColumn("row", F.monotonically_increasing_id() + F.lit(above)), "renamed-rows")
+    return docs.join(shared, same, "left_anti").withColumn("row", F.col("doc_id")).unionByName(renamed)
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    rejected = saved(rejected.select(F.col("doc_id").alias("row")), "rejected")
+    return rows.join(rejected, "row", "left_anti").drop("row")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return _without(docs, saved(score_documents(docs, labels).where("not kept").select("doc_id"), "rejected"))
+    labels, rows = spark.read.parquet(f"{data_dir}/labels.parquet"), _with_rows(docs)
+    return _without(rows, score_documents(rows, labels, id_col="row").where("not kept"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one of each group of equal documents."""
-    return _without(docs, saved(exact_copies(docs).where("not kept").select("doc_id"), "rejected"))
+    rows = _with_rows(docs)
+    return _without(rows, exact_copies(rows, id_col="row").where("not kept"))
 
 
 def keep_one_alike(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one of each group of near duplicates: the one with the least identifier."""
-    return _without(docs, saved(link_similar(docs).where("doc_id <> component_id").select("doc_id"), "rejected"))
+    """Keep one of each group of near duplicates: the one with the least identifier, if any has one of its own."""
+    rows = _with_rows(docs)
+    return _without(rows, link_similar(rows, id_col="row").where("doc_id <> component_id"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ledgerloom.llm.components import Groups, connected_components
 from ledgerloom.llm.cotraining import score_documents
 from ledgerloom.llm.exact_copies import exact_copies
@@ -241,6 +242,18 @@ def test_quality_on_held_out_documents(spark):
     assert all(r.kept for r in score_documents(frame(spark, texts[:5]), labels.limit(0)).collect())
 
 
+def test_pipeline_stages_decide_by_row(spark):
+    # Repeated and missing identifiers are put in on purpose.
+    one, two, three, four = (words(i, 120) for i in range(50, 54))
+    rows = [(1, one), (1, one), (2, two), (2, three), (3, two), (None, four), (None, four), (4, three + " end"), (5, words(60, 80))]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    copies = corpus_pipeline.keep_one_copy(spark, docs, "")
+    assert copies.columns == docs.columns
+    assert sorted(r.text for r in copies.collect()) == sorted({t for _, t in rows})
+    alike = [r.text for r in corpus_pipeline.keep_one_alike(spark, docs, "").collect()]
+    assert len(alike) == 5 and {one, two, four} < set(alike)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for operator in (exact_copies, round_trip, remove_repeats, link_similar, find_secrets, pack_documents, write_training_order):
