@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.llm.benchmark_leaks import find_benchmark_items
 from ledgerloom.llm.cotraining import score_documents
 from ledgerloom.llm.exact_copies import exact_copies
 from ledgerloom.llm.feistel import write_training_order
+from ledgerloom.llm.heap_clusters import cluster_vectors
 from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.prefix_bpe import round_trip
 from ledgerloom.llm.repeated_spans import remove_repeats
@@ -62,3 +64,13 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate embeddings of equal label."""
     return link_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold passages of benchmark items."""
+    return find_benchmark_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings in 40 exact k-means clusters."""
+    return cluster_vectors(_table(spark, data_dir, "embeddings"))
