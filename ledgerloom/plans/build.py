@@ -93,7 +93,7 @@ class SavingsWarehouse:
         path = self._raw_users_after.get(wanted[-1]) if wanted else None
         if path is None:
             return src.empty_table(self.spark, schemas.RAW_USERS)
-        return self.spark.read.schema(schemas.RAW_USERS).parquet(path)
+        return wh.read("raw_users", path, schemas.RAW_USERS)
 
     # --- relational sources ----------------------------------------------------------------
     def raw_plans_at(self, as_of: datetime = LAST_RUN) -> DataFrame:

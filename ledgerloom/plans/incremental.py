@@ -47,7 +47,9 @@ def materialize_incremental(
     target = warehouse.table(name)
     mark = high_water_mark(target, mark_col)
     fresh = select_new(model, mark)
-    return warehouse.replace(name, replace_by_key(target, fresh, key), committed_at)
+    version = warehouse.stage_merge(name, target.schema, key, fresh, lambda stored, rows: replace_by_key(stored, rows, key))
+    warehouse.commit({name: version}, committed_at)
+    return warehouse.table(name, target.schema)
 
 
 def reconcile(incremental: DataFrame, full: DataFrame, key: str) -> DataFrame:

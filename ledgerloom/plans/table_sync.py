@@ -105,11 +105,13 @@ def sync_tables(
             persisted.append(delta)
             extracted = delta.count()
             if extracted:
-                raw = warehouse.table(table.raw_table, table.schema)
                 batch = land_typed(delta, table.schema).drop("extracted_at")
-                # The source's primary key makes batch keys unique, so the merge skips that check.
-                merged = upsert(raw, batch, table.key, stamp_col="extracted_at", run_ts=run_ts, check_unique=False)
-                versions[table.raw_table] = warehouse.stage(table.raw_table, merged)
+
+                def merge(raw: DataFrame, batch: DataFrame, key: str = table.key) -> DataFrame:
+                    # The source's primary key makes batch keys unique, so the merge skips that check.
+                    return upsert(raw, batch, key, stamp_col="extracted_at", run_ts=run_ts, check_unique=False)
+
+                versions[table.raw_table] = warehouse.stage_merge(table.raw_table, table.schema, table.key, batch, merge, extracted)
             checkpoints = cdc.record_checkpoint(checkpoints, table.source_name, extracted, run_ts)
             log_rows.append((run_ts, table.source_name, run_ts, "success", int(extracted)))
         versions["cdc_metadata"] = warehouse.stage("cdc_metadata", checkpoints.coalesce(1))

@@ -194,7 +194,9 @@ def sync_user_export(
                 stamp.alias("extracted_at"),
                 stamp.alias("updated_at"),
             )
-            versions["raw_users"] = warehouse.stage("raw_users", upsert_preserving(raw, changes, "uid", keep=["extracted_at"]))
+            versions["raw_users"] = warehouse.stage_merge(
+                "raw_users", schemas.RAW_USERS, "uid", changes, lambda stored, changed: upsert_preserving(stored, changed, "uid", keep=["extracted_at"]), stats["inserted"]
+            )
         checkpoints = cdc.record_checkpoint(
             current_checkpoints(warehouse, initial_checkpoints), cdc.USERS_SOURCE, stats["fetched"], run_ts
         )

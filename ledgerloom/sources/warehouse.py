@@ -3,16 +3,22 @@
 Parquet has no MERGE or transactions, so every write of a table goes to a new directory and
 a small catalog records which directory is current. A job writes all of its tables first and
 then appends one catalog commit naming them; a failure before that commit leaves readers on
-the previous state, and a rerun simply writes new directories. Nothing is ever overwritten
-or deleted.
+the previous state, and a rerun simply writes new directories. Nothing is ever overwritten, and old
+versions stay until ``retire``.
+
+Tables that are merged by key lie in buckets of the key's hash. A merge writes only the buckets
+that hold a key of its batch, and the new version names the folders of all others where they lie.
 """
 
 from __future__ import annotations
 
+import json
+import math
 import uuid
+from collections.abc import Callable, Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -28,12 +34,22 @@ CATALOG_SCHEMA = StructType(
 )
 
 
+def _in_buckets(version: str | None) -> dict | None:
+    """A version made of buckets: their number ``of``, and per folder its buckets and the rows written to each on average."""
+    return json.loads(version) if version and version.startswith("{") else None
+
+
 class Warehouse:
     """Tables of one warehouse below ``root`` (a shared folder)."""
 
-    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
-        """``fresh`` says the folder is new (nothing to resume), so the catalog is not read."""
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False, bucket_rows: int = 1_000_000):
+        """``fresh`` says the folder is new (nothing to resume), so the catalog is not read.
+
+        Merged tables get a bucket for every ``bucket_rows`` rows.
+        """
         self.spark = spark
+        self.bucket_rows = bucket_rows
+        self._made: set[str] = set()
         self.root = root.rstrip("/")
         self._current: dict[str, str] | None = {} if fresh else None
         self._seq = 0
@@ -44,9 +60,12 @@ class Warehouse:
 
     def _exists(self, path: str) -> bool:
         """Whether a path exists, asked of the session's Hadoop file system."""
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+        files, hadoop_path = self._files(path)
+        return files.exists(hadoop_path)
+
+    def _files(self, path: str):
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
     def _load(self) -> dict[str, str]:
         if self._current is None:
@@ -77,10 +96,81 @@ class Warehouse:
             if schema is None:
                 raise KeyError(f"table {name} has never been written")
             return empty_table(self.spark, schema)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
+        return self.read(name, path, schema)
+
+    def folders(self, name: str, version: str) -> list[str]:
+        """The folders that hold a version's rows."""
+        held = _in_buckets(version)
+        if held is None:
+            return [version]
+        return [f"{self.root}/{name}/{folder}/bucket={b}" for folder, part in held["in"].items() for b in part["buckets"]]
+
+    def read(self, name: str, version: str, schema: StructType | None = None) -> DataFrame:
+        """The rows of a version that ``path`` or a staging call named."""
+        folders = self.folders(name, version)
+        if not folders:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*folders)
+
+    def stage_merge(self, name: str, schema: StructType, key: str, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], rows: int | None = None) -> str:
+        """Write ``merge(stored rows, batch)`` for the buckets that hold a key of the batch; current at ``commit``.
+
+        ``merge`` may change, add and drop rows with a key of the batch, and must return the others as
+        they are. ``rows`` is the size of a first batch, counted here if not given. A table that has
+        outgrown its buckets fourfold is spread over more of them by its next merge.
+        """
+        version = self.path(name)
+        held = _in_buckets(version) or {"of": 0, "in": {}}
+        total = sum(part["rows"] * len(part["buckets"]) for part in held["in"].values())
+        if version is None:
+            total = batch.count() if rows is None else rows
+        elif not held["of"]:
+            total = self.table(name, schema).count()
+        of = held["of"]
+        if not of or total > 4 * of * self.bucket_rows:
+            of = max(1, math.ceil(total / self.bucket_rows))
+        bucket = F.pmod(F.xxhash64(key), F.lit(of)).cast("int")
+        every = of != held["of"]
+        if every or of == 1:
+            touched, stored = set(range(of)), self.table(name, schema)
+        else:
+            touched = {r.bucket for r in batch.select(bucket.alias("bucket")).distinct().collect()}  # at most one row per bucket
+            inside = {folder: {"buckets": sorted(touched.intersection(part["buckets"]))} for folder, part in held["in"].items()}
+            stored = self.read(name, json.dumps({"of": of, "in": inside}), schema)
+        if not touched:
+            return version
+        folder, written = uuid.uuid4().hex, Observation()
+        merged = merge(stored, batch).select(*[f.name for f in schema.fields], bucket.alias("bucket")).observe(written, F.count(F.lit(1)).alias("rows"))
+        (merged.repartition("bucket") if of > 1 else merged).write.partitionBy("bucket").parquet(f"{self.root}/{name}/{folder}")
+        self._made.add(f"{self.root}/{name}/{folder}")
+        filled = sorted(b for b in touched if self._exists(f"{self.root}/{name}/{folder}/bucket={b}"))
+        parts = {} if every else {f: {**part, "buckets": sorted(set(part["buckets"]) - touched)} for f, part in held["in"].items()}
+        if filled:
+            parts[folder] = {"buckets": filled, "rows": math.ceil(written.get["rows"] / len(filled))}
+        return json.dumps({"of": of, "in": {f: part for f, part in parts.items() if part["buckets"]}})
+
+    def retire(self, names: Iterable[str]) -> list[str]:
+        """Delete what the named tables no longer need of the folders that this object wrote.
+
+        Returns the folders that older runs wrote and no table needs any more. They are left to
+        whoever owns the storage; earlier states of the tables can be read only as long as they exist.
+        """
+        self._current = None  # another object may have committed since
+        self._load()
+        names, left = list(names), set()
+        needed = {folder for name, version in self._current.items() for folder in self.folders(name, version)}
+        past = self.spark.read.schema(CATALOG_SCHEMA).parquet(self.catalog_path) if self._exists(self.catalog_path) else None
+        if past is not None:
+            for row in past.where(F.col("table_name").isin(names)).select("table_name", "path").distinct().toLocalIterator():
+                left.update(self.folders(row.table_name, row.path))
+        left.update(made for made in self._made if made.rsplit("/", 2)[1] in names and not any(n.startswith(f"{made}/") for n in needed))
+        left -= needed
+        own = {path for path in left if path in self._made or path.rsplit("/", 1)[0] in self._made}
+        for path in own:
+            files, hadoop_path = self._files(path)
+            files.delete(hadoop_path, True)
+        return sorted(path for path in left - own if self._exists(path))
 
     def stage(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write a new version of a table; it becomes current only at ``commit``."""
@@ -89,6 +179,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self._made.add(path)
         return path
 
     def commit(self, versions: dict[str, str], committed_at: datetime | None = None) -> None:
@@ -117,8 +208,3 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
 def append_rows(df: DataFrame, path: str) -> None:
     """Bulk append to a Parquet table."""
     df.write.mode("append").parquet(path)
-
-
-def materialize_table(warehouse: Warehouse, name: str, df: DataFrame, committed_at: datetime | None = None) -> DataFrame:
-    """Replace a table's contents (a table model, or truncate-then-load)."""
-    return warehouse.replace(name, df, committed_at)

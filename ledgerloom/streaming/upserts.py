@@ -34,9 +34,7 @@ def stream_upsert(
     spark = warehouse.spark
 
     def apply(batch: DataFrame, epoch_id: int) -> dict[str, str]:
-        current = warehouse.table(table, schema)
-        merged = merge_latest(current, batch, key, order_col)
-        return {table: warehouse.stage(table, merged)}
+        return {table: warehouse.stage_merge(table, schema, key, batch, lambda stored, images: merge_latest(stored, images, key, order_col))}
 
     stream = read_change_files(spark, source_folder, schema, file_glob, files_per_batch)
     run_available(stream, idempotent(warehouse, table, apply), checkpoint)
