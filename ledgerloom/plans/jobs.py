@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from ..functions.dates import wall_clock
 from ..operators import cdc
 from ..operators.checks import run_checks
-from ..sources.warehouse import materialize_view
-from . import accounts, audits, incremental, reports, user_documents, user_history
+from ..sources.warehouse import Warehouse, materialize_view
+from . import accounts, audits, erasure, incremental, reports, user_documents, user_history
 from .build import SavingsWarehouse
+from .capture import capture_due_runs
 from .models import data_freshness as freshness_model
 from .schedule import FRESHNESS_AS_OF, LAST_RUN, PREVIOUS_RUN, REPAIR_RUN, SYNC_RUNS
-from .table_sync import PLANS, SYNC_LOG, TRANSACTIONS, missed_changes, repair_tables
+from .table_sync import PLANS, SYNC_LOG, TRANSACTIONS, history_readers, missed_changes, repair_tables
 
 
 def _open(spark: SparkSession, data_dir: str, warehouse: SavingsWarehouse | None) -> SavingsWarehouse:
@@ -91,6 +92,27 @@ def repair_raw_tables(spark: SparkSession, data_dir: str, warehouse: SavingsWare
     return synced.table(TRANSACTIONS.raw_table, TRANSACTIONS.schema)
 
 
+def resume_scheduled_sync(spark: SparkSession, data_dir: str, warehouse: SavingsWarehouse | None = None) -> DataFrame:
+    """The capture of all three sources started three times, each start knowing only what is stored:
+    when two runs are due, when all are, and once more. One row per run and source."""
+    wh = _open(spark, data_dir, warehouse)
+    readers = history_readers(wh.plan_history, wh.txn_history)
+    for due in (SYNC_RUNS[:-1], SYNC_RUNS, SYNC_RUNS):
+        log = capture_due_runs(Warehouse(spark, f"{wh.root}/capture"), wh.user_docs, readers, due, wh.cdc_metadata)
+    return log
+
+
+def erase_departed_users(spark: SparkSession, data_dir: str, warehouse: SavingsWarehouse | None = None) -> DataFrame:
+    """Raw users after the personal data of those who left the source is erased from all stored tables."""
+    wh = _open(spark, data_dir, warehouse)
+    wh.raw_users(LAST_RUN)
+    synced = wh.user_sync
+    if not synced.has("user_history"):
+        history = user_history.user_history_scd2(user_documents.winning_documents(wh.parsed_docs()))
+        synced.commit({"user_history": synced.stage_merge("user_history", history.schema, "uid", history, lambda stored, rows: rows)}, LAST_RUN)
+    return erasure.erase_departed_users(synced, wh.user_docs, LAST_RUN)[0]
+
+
 def data_freshness(spark: SparkSession, data_dir: str, warehouse: SavingsWarehouse | None = None) -> DataFrame:
     """Latest extraction time and its age for each raw table (a view)."""
     wh = _open(spark, data_dir, warehouse)
@@ -427,6 +449,16 @@ def stream_upsert_plans(spark: SparkSession, data_dir: str, warehouse: SavingsWa
     return stream_upsert(wh, data_dir, schemas.PLAN_HISTORY, "plan_id", "raw_savings_plan", f"{progress}/plan", "plan_history.parquet")
 
 
+def stream_fact_savings_transactions(spark: SparkSession, data_dir: str, warehouse: SavingsWarehouse | None = None) -> DataFrame:
+    """The transaction fact from streams of all three sources; transactions come first, so that their
+    plans and users arrive late and mend them."""
+    from ..streaming.facts import stream_transaction_fact
+
+    _, wh, progress = _stream_dirs(spark, data_dir, warehouse)
+    sources = {"transactions": "txn_history", "plans": "plan_history", "users": "user_docs"}
+    return stream_transaction_fact(wh, {name: (data_dir, f"{table}.parquet") for name, table in sources.items()}, f"{progress}/fact")
+
+
 def stream_hourly_volume(spark: SparkSession, data_dir: str, warehouse: SavingsWarehouse | None = None) -> DataFrame:
     """Hourly transaction volume per currency over current images, kept exact per batch."""
     from ..streaming.monitors import stream_hourly_volume as run

@@ -72,6 +72,38 @@ def changed_as_of(history: DataFrame, key: str, as_of: datetime, since: datetime
     return cdc.extract_changes(latest, since).drop("committed_at")
 
 
+def stage_tables(
+    warehouse: Warehouse, readers: dict[str, Callable[[datetime, datetime], DataFrame]], tables: list[CapturedTable], run_ts: datetime, checkpoints: DataFrame
+) -> tuple[list[tuple], dict[str, str], DataFrame]:
+    """Write what one run changes in the raw tables, without committing it.
+
+    Returns one log row per table, the written versions of the raw tables and the log, and the
+    checkpoints after the run.
+    """
+    versions: dict[str, str] = {}
+    log_rows = []
+    marks = cdc.read_watermarks(checkpoints)
+    for table in tables:
+        delta = readers[table.source_name](run_ts, marks.get(table.source_name) or cdc.EPOCH).persist()
+        try:
+            extracted = delta.count()
+            if extracted:
+                batch = land_typed(delta, table.schema).drop("extracted_at")
+
+                def merge(raw: DataFrame, batch: DataFrame, key: str = table.key) -> DataFrame:
+                    # The source's primary key makes batch keys unique, so the merge skips that check.
+                    return upsert(raw, batch, key, stamp_col="extracted_at", run_ts=run_ts, check_unique=False)
+
+                versions[table.raw_table] = warehouse.stage_merge(table.raw_table, table.schema, table.key, batch, merge, extracted)
+        finally:
+            delta.unpersist()
+        checkpoints = cdc.record_checkpoint(checkpoints, table.source_name, extracted, run_ts)
+        log_rows.append((run_ts, table.source_name, run_ts, "success", int(extracted)))
+    log = warehouse.table("sync_log", SYNC_LOG).unionByName(warehouse.spark.createDataFrame(log_rows, SYNC_LOG))
+    versions["sync_log"] = warehouse.stage("sync_log", log.coalesce(1))
+    return log_rows, versions, checkpoints
+
+
 def sync_tables(
     warehouse: Warehouse,
     readers: dict[str, Callable[[datetime, datetime], DataFrame]],
@@ -93,35 +125,10 @@ def sync_tables(
         tables = [t for t in tables if t.source_name not in logged]
     if not tables:
         return list(logged.values())
-    checkpoints = current_checkpoints(warehouse, initial_checkpoints)
-    versions: dict[str, str] = {}
-    persisted = []
-    log_rows = []
-    marks = cdc.read_watermarks(checkpoints)
-    try:
-        for table in tables:
-            since = marks.get(table.source_name) or cdc.EPOCH
-            delta = readers[table.source_name](run_ts, since).persist()
-            persisted.append(delta)
-            extracted = delta.count()
-            if extracted:
-                batch = land_typed(delta, table.schema).drop("extracted_at")
-
-                def merge(raw: DataFrame, batch: DataFrame, key: str = table.key) -> DataFrame:
-                    # The source's primary key makes batch keys unique, so the merge skips that check.
-                    return upsert(raw, batch, key, stamp_col="extracted_at", run_ts=run_ts, check_unique=False)
-
-                versions[table.raw_table] = warehouse.stage_merge(table.raw_table, table.schema, table.key, batch, merge, extracted)
-            checkpoints = cdc.record_checkpoint(checkpoints, table.source_name, extracted, run_ts)
-            log_rows.append((run_ts, table.source_name, run_ts, "success", int(extracted)))
-        versions["cdc_metadata"] = warehouse.stage("cdc_metadata", checkpoints.coalesce(1))
-        log = warehouse.table("sync_log", SYNC_LOG).unionByName(warehouse.spark.createDataFrame(log_rows, SYNC_LOG))
-        versions["sync_log"] = warehouse.stage("sync_log", log.coalesce(1))
-        warehouse.commit(versions, run_ts)
-        return [*logged.values(), *log_rows]
-    finally:
-        for df in persisted:
-            df.unpersist()
+    log_rows, versions, checkpoints = stage_tables(warehouse, readers, tables, run_ts, current_checkpoints(warehouse, initial_checkpoints))
+    versions["cdc_metadata"] = warehouse.stage("cdc_metadata", checkpoints.coalesce(1))
+    warehouse.commit(versions, run_ts)
+    return [*logged.values(), *log_rows]
 
 
 def history_readers(plan_history: DataFrame, txn_history: DataFrame) -> dict[str, Callable[[datetime, datetime], DataFrame]]:

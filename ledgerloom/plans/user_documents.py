@@ -10,6 +10,7 @@ time, and records a checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
@@ -141,73 +142,65 @@ def synced_exports(warehouse: Warehouse) -> dict[datetime, str | None]:
     return {r.run_ts: r.raw_users_path for r in warehouse.table("user_sync_runs", RUN_STATS).orderBy("run_ts").collect()}
 
 
+def stage_user_export(warehouse: Warehouse, export_lines: DataFrame, run_ts: datetime, checkpoints: DataFrame) -> tuple[dict, dict[str, str], DataFrame]:
+    """Write what one sync run of one export changes, without committing it.
+
+    Returns the run's statistics, the written versions of ``raw_users`` and the run log, and the
+    checkpoints after the run. An empty export leaves its checkpoint alone.
+    """
+    spark, versions = warehouse.spark, {}
+    if export_lines.isEmpty():
+        stats = {"run_ts": run_ts, "fetched": 0, "unusable": 0, "inserted": 0, "updated": 0, "unchanged": 0}
+    else:
+        raw = warehouse.table("raw_users", schemas.RAW_USERS)
+        lines = Observation("export_lines")
+        parsed = parse_lines(export_lines).observe(lines, F.count(F.lit(1)).alias("fetched"), F.count_if(~is_usable()).alias("unusable"))
+        classified = cdc.classify_changes(winning_documents(parsed), raw, "uid").persist()
+        try:
+            counts = cdc.change_counts(classified)
+            seen = lines.get
+            stats = {
+                "run_ts": run_ts,
+                "fetched": int(seen.get("fetched", 0)),
+                "unusable": int(seen.get("unusable", 0)),
+                "inserted": counts.get("insert", 0),
+                "updated": counts.get("update", 0),
+                "unchanged": counts.get("unchanged", 0),
+            }
+            if stats["inserted"] + stats["updated"] > 0:
+                stamp = wall_clock(run_ts)
+                fields = ["uid", "first_name", "last_name", "occupation", "state", "record_hash"]
+                changes = classified.where(F.col("change") != "unchanged").select(*fields, stamp.alias("extracted_at"), stamp.alias("updated_at"))
+                versions["raw_users"] = warehouse.stage_merge(
+                    "raw_users", schemas.RAW_USERS, "uid", changes, lambda stored, changed: upsert_preserving(stored, changed, "uid", keep=["extracted_at"]), stats["inserted"]
+                )
+        finally:
+            classified.unpersist()
+        checkpoints = cdc.record_checkpoint(checkpoints, cdc.USERS_SOURCE, stats["fetched"], run_ts)
+    stats["raw_users_path"] = versions.get("raw_users") or warehouse.path("raw_users")
+    log = warehouse.table("user_sync_runs", RUN_STATS).unionByName(spark.createDataFrame([stats], RUN_STATS))
+    versions["user_sync_runs"] = warehouse.stage("user_sync_runs", log.coalesce(1))
+    return stats, versions, checkpoints
+
+
 def sync_user_export(
     warehouse: Warehouse,
     export_lines: DataFrame,
     run_ts: datetime,
     initial_checkpoints: DataFrame | None = None,
-    with_versions: dict[str, str] | None = None,
+    with_versions: Callable[[dict[str, str]], dict[str, str]] | dict[str, str] | None = None,
 ) -> dict:
     """One hash-based sync run of one export into ``raw_users``; returns the run statistics.
 
-    Writes only when the run has changes; the checkpoint (lines fetched) is written with the
-    table and both become current in one commit, along with ``with_versions`` of the caller. An
-    empty export leaves the checkpoint alone.
+    The table, the checkpoint (lines fetched) and the run log become current in one commit, along
+    with ``with_versions`` of the caller, which may depend on the run's own versions.
     """
-    spark = warehouse.spark
-    if export_lines.isEmpty():
-        stats = {"run_ts": run_ts, "fetched": 0, "unusable": 0, "inserted": 0, "updated": 0, "unchanged": 0}
-        stats["raw_users_path"] = warehouse.path("raw_users")
-        log = warehouse.table("user_sync_runs", RUN_STATS).unionByName(spark.createDataFrame([stats], RUN_STATS))
-        warehouse.commit({"user_sync_runs": warehouse.stage("user_sync_runs", log.coalesce(1)), **(with_versions or {})}, run_ts)
-        return stats
-    raw = warehouse.table("raw_users", schemas.RAW_USERS)
-    lines = Observation("export_lines")
-    parsed = parse_lines(export_lines)
-    parsed = parsed.observe(
-        lines,
-        F.count(F.lit(1)).alias("fetched"),
-        F.count_if(~is_usable()).alias("unusable"),
-    )
-    classified = cdc.classify_changes(winning_documents(parsed), raw, "uid").persist()
-    try:
-        counts = cdc.change_counts(classified)
-        seen = lines.get
-        stats = {
-            "run_ts": run_ts,
-            "fetched": int(seen.get("fetched", 0)),
-            "unusable": int(seen.get("unusable", 0)),
-            "inserted": counts.get("insert", 0),
-            "updated": counts.get("update", 0),
-            "unchanged": counts.get("unchanged", 0),
-        }
-        versions = dict(with_versions or {})
-        if stats["inserted"] + stats["updated"] > 0:
-            stamp = wall_clock(run_ts)
-            changes = classified.where(F.col("change") != "unchanged").select(
-                "uid",
-                "first_name",
-                "last_name",
-                "occupation",
-                "state",
-                "record_hash",
-                stamp.alias("extracted_at"),
-                stamp.alias("updated_at"),
-            )
-            versions["raw_users"] = warehouse.stage_merge(
-                "raw_users", schemas.RAW_USERS, "uid", changes, lambda stored, changed: upsert_preserving(stored, changed, "uid", keep=["extracted_at"]), stats["inserted"]
-            )
-        checkpoints = cdc.record_checkpoint(
-            current_checkpoints(warehouse, initial_checkpoints), cdc.USERS_SOURCE, stats["fetched"], run_ts
-        )
+    stats, versions, checkpoints = stage_user_export(warehouse, export_lines, run_ts, current_checkpoints(warehouse, initial_checkpoints))
+    if stats["fetched"]:
         versions["cdc_metadata"] = warehouse.stage("cdc_metadata", checkpoints.coalesce(1))
-        stats["raw_users_path"] = versions.get("raw_users") or warehouse.path("raw_users")
-        log = warehouse.table("user_sync_runs", RUN_STATS).unionByName(spark.createDataFrame([stats], RUN_STATS))
-        versions["user_sync_runs"] = warehouse.stage("user_sync_runs", log.coalesce(1))
-        warehouse.commit(versions, run_ts)
-        return stats
-    finally:
-        classified.unpersist()
+    more = with_versions(versions) if callable(with_versions) else with_versions
+    warehouse.commit({**versions, **(more or {})}, run_ts)
+    return stats
 
 
 def sync_user_documents(

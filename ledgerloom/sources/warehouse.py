@@ -133,7 +133,7 @@ class Warehouse:
         bucket = F.pmod(F.xxhash64(key), F.lit(of)).cast("int")
         every = of != held["of"]
         if every or of == 1:
-            touched, stored = set(range(of)), self.table(name, schema)
+            touched, stored = set() if version and batch.isEmpty() else set(range(of)), self.table(name, schema)
         else:
             touched = {r.bucket for r in batch.select(bucket.alias("bucket")).distinct().collect()}  # at most one row per bucket
             inside = {folder: {"buckets": sorted(touched.intersection(part["buckets"]))} for folder, part in held["in"].items()}
