@@ -1,12 +1,12 @@
 """Benchmark items that stand in documents, as a prefix-filtered join of shingle sets.
 
 A window of an item is a set of shingles, and a document holds the window only if it holds all of
-them. So one shingle of each window is enough to find every candidate: the one that the fewest
-places of the documents share. Where it stands must leave room for the words before and after it;
-what remains is compared word by word.
+them. So one shingle of each window is enough to find every candidate: the one that stands in the
+fewest places of the documents. That place must leave room for the words before and after it, and
+around it the document must hold the window's other shingles, each at its own distance.
 
-All steps are joins and aggregations of column expressions. Spark broadcasts the items' side while
-its size allows, and shuffles it beyond.
+All steps are joins and aggregations of column expressions. The items' shingles are broadcast up to
+a fixed number of them, and shuffled beyond it; texts never are.
 """
 
 from __future__ import annotations
@@ -17,11 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.common import saved, whole_text
+from ledgerloom.operators.relational import union_all
 
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BETWEEN_WORDS_ANY_CASE = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
+BROADCAST_ROWS = 1_000_000  # of a few numbers each
+
+
 def benchmark_words(text: Column) -> Column:
     """The words of a text, A-Z in lower case: digits, letters and all beyond ASCII."""
     return F.array_remove(F.split(F.translate(text, ascii_uppercase, ascii_lowercase), BETWEEN_WORDS), "")
@@ -46,15 +50,15 @@ def item_windows(items: DataFrame, id_col: str, text_col: str, window: int) -> D
     return worded.select("item", F.explode(runs).alias("words")).distinct()
 
 
-def rarest_shingles(windows: DataFrame, shingles: DataFrame, found: DataFrame) -> DataFrame:
-    """(key, before, length): each window's rarest shingle and how many of its words come before.
+def rarest_shingles(shingles: DataFrame, found: DataFrame) -> DataFrame:
+    """(key, before, after, window): each window's rarest shingle and where it stands among the others.
 
     ``found`` has a row for every place where a shingle stands in a document. A window with a
     shingle that stands nowhere cannot occur and is left out.
     """
     seen = shingles.join(found.groupBy("key").count(), "key", "left").withColumn("count", F.coalesce("count", F.lit(0)))
-    least = seen.groupBy("window").agg(F.min(F.struct("count", "at", "key")).alias("least")).where("least.count > 0")
-    return windows.join(least, "window").select("least.key", F.col("least.at").alias("before"), F.size("words").alias("length")).distinct()
+    least = seen.groupBy("window").agg(F.min(F.struct("count", "at", "key")).alias("least"), F.max("at").alias("last")).where("least.count > 0")
+    return least.select("least.key", F.col("least.at").alias("before"), (F.col("last") - F.col("least.at")).alias("after"), "window")
 
 
 def find_benchmark_items(
@@ -69,42 +73,41 @@ def find_benchmark_items(
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text"))
     rows = rows.withColumn("digest", F.xxhash64("text"))
-    held = saved(item_windows(items, item_col, item_text_col, window).select("item", "words", F.concat_ws(" ", "words").alias("window")), "item-windows")
+    held = saved(item_windows(items, item_col, item_text_col, window).select("item", "words", F.xxhash64("words").alias("window")), "item-windows")
     windows = held.select("window", "words").distinct()
     lengths = sorted(r[0] for r in windows.select(F.least(F.size("words"), F.lit(shingle))).distinct().collect())  # at most ``shingle`` values
     counted = rows.select("doc_id", "digest", F.size(F.array_remove(F.split("text", BETWEEN_WORDS_ANY_CASE), "")).alias("n_words"))
     if not lengths:
         return counted.select("doc_id", F.col("n_words").cast("long"), *_hits(F.lit(0), F.array().cast("array<string>")))
 
-    # A short window is one shingle of its own length; all others have shingles of full length.
-    mine = [windows.where(F.least(F.size("words"), F.lit(shingle)) == n).select("window", F.inline(_shingles("words", [n]))) for n in lengths]
-    shingles = mine[0]
-    for more in mine[1:]:
-        shingles = shingles.union(more)
-    shingles = saved(shingles, "item-shingles")
-    worded = rows.select("doc_id", "digest", benchmark_words(F.col("text")).alias("words")).withColumn("n_words", F.size("words"))
-    places = worded.select("doc_id", "digest", "n_words", F.inline(_shingles("words", lengths)))
-    found = saved(places.join(shingles.select("key").distinct(), "key"), "shared-shingles")
+    # A window of few words is one shingle of its own length; all others have shingles of full length.
+    mine = [windows.where(F.least(F.size("words"), F.lit(shingle)) == n).select("window", F.size("words").alias("length"), F.inline(_shingles("words", [n]))) for n in lengths]
+    shingles = saved(union_all(*mine), "item-shingles")
+    few = shingles.count() <= BROADCAST_ROWS
 
-    rarest = saved(rarest_shingles(windows, shingles, found), "rarest-shingles")
-    fits = (F.col("at") >= F.col("before")) & (F.col("at") - F.col("before") + F.col("length") <= F.col("n_words"))
-    candidates = found.join(rarest, "key").where(fits).groupBy("doc_id", "digest").agg(F.collect_set(F.struct((F.col("at") - F.col("before")).alias("start"), "length")).alias("places"))
-    candidates = saved(candidates, "window-candidates")
+    def small(frame: DataFrame) -> DataFrame:
+        return F.broadcast(frame) if few else frame
 
-    def same_row(a: DataFrame, b: DataFrame) -> Column:
-        return a["doc_id"].eqNullSafe(b["doc_id"]) & (a["digest"] == b["digest"])
+    worded = rows.select("doc_id", "digest", benchmark_words(F.col("text")).alias("words")).withColumn("n_words", F.size("words"))
+    places = worded.select("doc_id", "digest", "n_words", F.inline(_shingles("words", lengths)))
+    found = saved(places.join(small(shingles.select("key").distinct()), "key"), "shared-shingles")
 
-    read = F.transform("places", lambda p: F.struct(p["start"].alias("start"), p["length"].alias("length"), F.concat_ws(" ", F.slice("words", p["start"] + 1, p["length"])).alias("window")))
-    here = rows.join(candidates, same_row(rows, candidates)).select(candidates["doc_id"], candidates["digest"], "places", benchmark_words(F.col("text")).alias("words"))
-    here = here.select("doc_id", "digest", F.inline(read))
-    occurrences = saved(here.join(windows.select("window"), "window"), "window-occurrences")
+    rarest = saved(rarest_shingles(shingles, found), "rarest-shingles")
+    fits = (F.col("at") >= F.col("before")) & (F.col("at") + F.col("after") < F.col("n_words"))
+    candidates = found.join(small(rarest), "key").where(fits).select("doc_id", "digest", "window", (F.col("at") - F.col("before")).alias("start")).distinct()
+    due = candidates.join(small(shingles.withColumnRenamed("key", "due")), "window").withColumn("place", F.col("start") + F.col("at")).drop("at")
+    there = found.select(F.col("doc_id").alias("id"), F.col("digest").alias("of"), "at", "key").distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("of")) & (F.col("place") == F.col("at")) & (F.col("due") == F.col("key"))
+    whole = due.join(there, same, "left").groupBy("doc_id", "digest", "window", "start", "length").agg(F.count_if(F.col("key").isNull()).alias("missing"))
+    occurrences = saved(whole.where("missing = 0").drop("missing"), "window-occurrences")
 
     spans = occurrences.groupBy("doc_id", "digest").agg(F.array_sort(F.collect_set(F.struct("start", "length"))).alias("spans"))
     listed = occurrences.select("doc_id", "digest", "window").distinct().join(held.select("window", "item"), "window")
     listed = listed.groupBy("doc_id", "digest").agg(F.array_sort(F.collect_set("item")).alias("items"))
     both = spans.join(listed.withColumnsRenamed({"doc_id": "id", "digest": "of"}), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("of")))
     both = both.select("doc_id", "digest", _covered("spans").alias("hit"), "items")
-    out = counted.join(both, same_row(counted, both), "left")
+    same_row = counted["doc_id"].eqNullSafe(both["doc_id"]) & (counted["digest"] == both["digest"])
+    out = counted.join(both, same_row, "left")
     return out.select(counted["doc_id"], F.col("n_words").cast("long"), *_hits(F.coalesce("hit", F.lit(0)), F.coalesce("items", F.array().cast("array<string>"))))
 
 
