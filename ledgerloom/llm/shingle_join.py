@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.common import GOLDEN, SPACE, mixed, pieces, prepare, saved, utf8_bytes, whole_text, word_keys
 from ledgerloom.llm.components import Groups, connected_components
 
+BLOCK_BYTES = 1 << 20  # hashing a block of text takes about fifty times its size
+
+
 def shingle_sets(texts: pa.Array, words: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """The different shingle keys of each text in ascending order, and how many each text has.
 
@@ -106,7 +109,7 @@ def shingle_sizes(docs: DataFrame, words: int) -> DataFrame:
     """
 
     def sized(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", 4 << 20):
+        for batch in pieces(batches, "text", BLOCK_BYTES):
             keys, counts = shingle_sets(batch.column("text"), words)
             total = np.r_[np.uint64(0), np.cumsum(mixed(keys), dtype=np.uint64)]
             ends = np.cumsum(counts)
@@ -148,7 +151,7 @@ def repeated_keys(docs: DataFrame, frequent: np.ndarray, buckets: int, words: in
 
     def sent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        for number, batch in enumerate(pieces(batches, "text", 4 << 20)):
+        for number, batch in enumerate(pieces(batches, "text", BLOCK_BYTES)):
             keys, counts = shingle_sets(batch.column("text"), words)
             doc = np.repeat(np.arange(len(counts)), counts)
             at = np.minimum(np.searchsorted(frequent[0], keys), max(frequent.shape[1] - 1, 0))
@@ -159,6 +162,7 @@ def repeated_keys(docs: DataFrame, frequent: np.ndarray, buckets: int, words: in
             block = task << 32 | number
             parts = [order[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
             ids = _packed(batch.column("doc_id").to_numpy())
+            held = pa.array([len(p) > 0 for p in parts[:-1]] + [True])
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(range(buckets + 1), pa.int32()),
@@ -170,7 +174,7 @@ def repeated_keys(docs: DataFrame, frequent: np.ndarray, buckets: int, words: in
                     pa.array([None] * buckets + [_packed(counts)], pa.binary()),
                 ],
                 ["bucket", "block", "docs", "keys", "times", "ids", "sizes"],
-            )
+            ).filter(held)  # only ranges that hold keys
 
     def counted(table: pa.Table) -> pa.Table:
         """How many documents hold each key of a range; keys of one document go."""
