@@ -90,7 +90,7 @@ def link_vectors(
 
     Vectors link when their labels are equal and not null, they have as many components, and
     their cosine is at least ``least_cosine``. Null and zero vectors, and those with null or
-    non-finite components, link with nothing. The index is fitted on at most ``sample_rows``
+    non-finite components or without an identifier, link with nothing. The index is fitted on at most ``sample_rows``
     vectors and holds all; it has a list per ``list_rows`` different vectors, 1,024 at most.
     Lists and their queries are cut into blocks of about ``block_rows``, and each block of one
     meets each of the other, so no task holds a whole group of near copies.
@@ -98,7 +98,7 @@ def link_vectors(
     spark = vectors.sparkSession
     prepare(spark, 10_000)
     own = F.col(vector_col).cast("array<double>")
-    fit = own.isNotNull() & ~F.exists(own, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == math.inf)) & F.exists(own, lambda x: x != 0) & F.col(label_col).isNotNull()
+    fit = own.isNotNull() & ~F.exists(own, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == math.inf)) & F.exists(own, lambda x: x != 0) & F.col(label_col).isNotNull() & F.col(id_col).isNotNull()
     rows = vectors.select(F.col(id_col).alias("vec_id"), F.col(label_col).alias("label"), own.alias("vector"), F.coalesce(fit, F.lit(False)).alias("fit"))
     fitted = rows.where("fit")
     distinct = saved(fitted.groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
@@ -153,7 +153,7 @@ def link_vectors(
             near = index.distances(units[now], table["cell"][0].as_py(), codes) - error <= reach + 1e-6
             some = np.nonzero(near.any(0))[0]
             linked = near[:, some] & (units[now] @ held[some].T >= least_cosine) & (ids[now][:, None] != held_ids[some])
-            links.append(np.stack([ids[now], linked @ held_copies[some]], 1))
+            links.append(np.stack([ids[now], linked @ held_copies[some]], 1)[linked.any(1)])
             for q, e in zip(*np.nonzero(linked), strict=True):
                 groups.join(int(ids[now[q]]), int(held_ids[some[e]]))
         counted = np.concatenate(links) if links else np.zeros((0, 2), np.int64)
