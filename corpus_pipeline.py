@@ -31,8 +31,14 @@ def _with_rows(docs: DataFrame) -> DataFrame:
     return docs.join(shared, same, "left_anti").withColumn("row", F.col("doc_id")).unionByName(renamed)
 
 
+BROADCAST_IDS = 1_000_000  # some 25 MB
+
+
 def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """All but the rejected rows. Texts are shuffled only if too many are rejected to broadcast their numbers."""
     rejected = saved(rejected.select(F.col("doc_id").alias("row")), "rejected")
+    if rejected.count() <= BROADCAST_IDS:
+        rejected = F.broadcast(rejected)
     return rows.join(rejected, "row", "left_anti").drop("row")
 
 
