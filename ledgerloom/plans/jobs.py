@@ -19,7 +19,7 @@ from ..functions.dates import wall_clock
 from ..operators import cdc
 from ..operators.checks import run_checks
 from ..sources.warehouse import Warehouse, materialize_view
-from . import accounts, audits, erasure, incremental, reports, user_documents, user_history
+from . import accounts, audits, change_feed, erasure, incremental, reports, user_documents, user_history
 from .build import SavingsWarehouse
 from .capture import capture_due_runs
 from .models import data_freshness as freshness_model
@@ -155,6 +155,12 @@ def fact_savings_transactions_incremental(spark: SparkSession, data_dir: str, wa
     return _open(spark, data_dir, warehouse).fact_incremental(PREVIOUS_RUN, LAST_RUN)
 
 
+def fact_change_feed(spark: SparkSession, data_dir: str, warehouse: SavingsWarehouse | None = None) -> DataFrame:
+    """The fact rows that each scheduled run added, removed or altered, late rows and new owners included."""
+    wh = _open(spark, data_dir, warehouse)
+    return change_feed.refresh_fact(wh.warehouse("change_feed"), wh.plan_history, wh.txn_history, wh.dim_users, SYNC_RUNS)
+
+
 def run_data_tests(spark: SparkSession, data_dir: str, warehouse: SavingsWarehouse | None = None) -> DataFrame:
     """The declared data tests over the models built as of the last run."""
     wh = _open(spark, data_dir, warehouse)
