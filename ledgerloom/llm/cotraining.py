@@ -119,7 +119,7 @@ def train(docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_000, unlab
     sample = known.select("doc_id", "good").union(other.select("doc_id", F.lit(None).cast("int"))).withColumn("held", F.pmod(F.hash("doc_id"), F.lit(5)) == 0)
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", 4 << 20):
+        for batch in pieces(batches, "text", 1 << 20):
             rows, keys, variety = content_words(batch)
             ends = np.r_[0, np.cumsum(np.bincount(rows, minlength=batch.num_rows))]
             yield pa.RecordBatch.from_arrays(
@@ -177,7 +177,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5, id_c
     model = train(pages, good, **training)
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", 4 << 20):
+        for batch in pieces(batches, "text", 1 << 20):
             views = model.views(batch)
             score = chance(np.clip(views, -8, 8) @ model.combined[:-1] + model.combined[-1])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(x) for x in (chance(views[:, 0]), chance(views[:, 1]), score, score >= least))], ["doc_id", "content_score", "page_score", "score", "kept"])

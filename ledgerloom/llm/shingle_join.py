@@ -242,7 +242,7 @@ def _links(candidates: DataFrame, sets: DataFrame, percent: int, block_rows: int
     return met.unionByName(hubs).join(sets.select("doc_id", "n", "keys"), "doc_id").groupBy("hub", "i", "j").applyInArrow(compare, "a bigint, b bigint")
 
 
-def link_similar(docs: DataFrame, percent: int = 75, words: int = 5, id_col: str = "doc_id", text_col: str = "text", bucket_keys: int = 2_000_000) -> DataFrame:
+def link_similar(docs: DataFrame, percent: int = 75, words: int = 5, id_col: str = "doc_id", text_col: str = "text", bucket_keys: int = 1_000_000) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id.
 
     Two documents link when 100 * common shingles >= percent * shingles of either. A document
