@@ -16,8 +16,11 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "ledgerloom") -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs rely on; for local runs and tests."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "ledgerloom", shared_folder: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs rely on; for local runs and tests.
+
+    Jobs write below ``shared_folder``, unless the cluster names a folder in ``spark.checkpoint.dir``.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -28,6 +31,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if shared_folder and not spark.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(shared_folder)
     return spark
 
 
