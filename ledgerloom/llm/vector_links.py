@@ -21,10 +21,13 @@ from ledgerloom.llm.common import prepare, saved
 from ledgerloom.llm.components import Groups, connected_components
 
 SUBSPACES, CODES = 8, 256
+ROWS = 1024  # vectors compared with all centroids at a time
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argmin((centres**2).sum(1) - 2 * points @ centres.T, axis=1)
+    size = (centres**2).sum(1)
+    parts = [np.argmin(size - 2 * points[at : at + ROWS] @ centres.T, axis=1) for at in range(0, len(points), ROWS)]
+    return np.concatenate(parts or [np.zeros(0, int)])
 
 
 def _means(points: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
@@ -60,19 +63,25 @@ class ProductIndex:
 
     def probes(self, vectors: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
         """(vector, list) for each list that can hold a vector within ``reach``."""
-        centres = self.centroids
-        far = (centres**2).sum(1) - 2 * vectors @ centres.T
-        own = far.argmin(1)
-        apart = np.sqrt(np.maximum(((centres[:, None] - centres[None]) ** 2).sum(2), 1e-30)) if len(centres) <= 512 else np.stack([np.linalg.norm(centres - c, axis=1) for c in centres])
-        return np.nonzero(far - far[np.arange(len(far)), own][:, None] <= 2 * (reach + 1e-6) * apart[own])
+        centres, who, cells = self.centroids, [], []
+        size = (centres**2).sum(1)
+        for at in range(0, len(vectors), ROWS):
+            far = size - 2 * vectors[at : at + ROWS] @ centres.T
+            own = far.argmin(1)
+            apart = np.sqrt(np.maximum(size + size[own][:, None] - 2 * centres[own] @ centres.T, 0))
+            near = np.nonzero(far - far.min(1)[:, None] <= 2 * (reach + 1e-6) * apart + 1e-12)
+            who.append(near[0] + at)
+            cells.append(near[1])
+        return np.concatenate(who), np.concatenate(cells)
 
     def distances(self, queries: np.ndarray, cell: int, codes: np.ndarray) -> np.ndarray:
         """Distance of each query to each coded entry of a list, by table lookup."""
         rest, total = queries - self.centroids[cell], np.zeros((len(queries), len(codes)))
         for i, (book, a, b) in enumerate(zip(self.books, self.cuts, self.cuts[1:], strict=False)):
-            table = ((rest[:, None, a:b] - book[None]) ** 2).sum(2)
+            part = rest[:, a:b]
+            table = (part**2).sum(1)[:, None] - 2 * part @ book.T + (book**2).sum(1)
             total += table[:, codes[:, i]]
-        return np.sqrt(total)
+        return np.sqrt(np.maximum(total, 0))
 
 
 def _unit(column: pa.Array, width: int) -> np.ndarray:
@@ -91,7 +100,8 @@ def link_vectors(
     Vectors link when their labels are equal and not null, they have as many components, and
     their cosine is at least ``least_cosine``. Null and zero vectors, and those with null or
     non-finite components or without an identifier, link with nothing. The index is fitted on at most ``sample_rows``
-    vectors and holds all; it has a list per ``list_rows`` different vectors, 1,024 at most.
+    vectors and holds all; it has a list per ``list_rows`` different vectors of the largest label,
+    as only those of one label meet, and at most one per four vectors of the sample.
     Lists and their queries are cut into blocks of about ``block_rows``, and each block of one
     meets each of the other, so no task holds a whole group of near copies.
     """
@@ -102,11 +112,12 @@ def link_vectors(
     rows = vectors.select(F.col(id_col).alias("vec_id"), F.col(label_col).alias("label"), own.alias("vector"), F.coalesce(fit, F.lit(False)).alias("fit"))
     fitted = rows.where("fit")
     distinct = saved(fitted.groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
-    n, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
+    labels = distinct.groupBy("label").agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("width"))
+    n, width = labels.agg(F.max("n"), F.max("width")).first()
     if not n:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     sample = distinct.orderBy(F.xxhash64("id")).limit(sample_rows).select("vector").toArrow()["vector"].combine_chunks()
-    index = ProductIndex(_unit(sample, width), max(1, min(1024, n // list_rows)))
+    index = ProductIndex(_unit(sample, width), max(1, min(sample_rows // 4, n // list_rows)))
     reach = math.sqrt(max(0.0, 2 - 2 * least_cosine))
 
     def filed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
