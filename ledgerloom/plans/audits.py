@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -167,6 +168,37 @@ def change_volume_daily(histories: dict[str, tuple[DataFrame, str]]) -> DataFram
     return out
 
 
+def volume_alerts(histories: dict[str, tuple[DataFrame, str]], until: datetime) -> DataFrame:
+    """Days on which a source table had far fewer or more changes than usual, and its silent days.
+
+    Per table and day from its first change to the day before ``until``: the day's different row
+    images, the days in a row without any, and the median of the same weekday in the eight weeks
+    before. Below half of it the alert is 'low', above twice of it 'high'; in the first eight weeks
+    there is none to give. Only one row per day and table is ordered, whatever a day's volume.
+    """
+    counts = []
+    for name, (history, key) in histories.items():
+        images = history.where(F.col("committed_at") < wall_clock(until)).select(key, "committed_at").distinct()
+        daily = images.groupBy(F.to_date("committed_at").alias("day")).agg(F.count(F.lit(1)).alias("found"))
+        counts.append(daily.select(F.lit(name).alias("table_name"), "day", "found"))
+    found = reduce(DataFrame.unionByName, counts)
+    last = F.date_sub(F.to_date(wall_clock(until)), 1)
+    spans = found.groupBy("table_name").agg(F.min("day").alias("first"))
+    calendar = spans.select("table_name", F.explode(F.sequence("first", last)).alias("day"))
+    by_day = Window.partitionBy("table_name").orderBy("day")
+    weeks = F.array_sort(F.array(*(F.lag("changes", 7 * week).over(by_day) for week in range(1, 9))))
+    days = calendar.join(found, ["table_name", "day"], "left").withColumn("changes", F.coalesce("found", F.lit(0)))
+    usual = days.select(
+        "table_name",
+        "day",
+        "changes",
+        F.date_diff("day", F.last(F.when(F.col("changes") > 0, F.col("day")), ignorenulls=True).over(by_day)).cast("bigint").alias("silent_days"),
+        F.when(F.lag("changes", 56).over(by_day).isNotNull(), (weeks[3] + weeks[4]) / 2).alias("expected"),
+    )
+    low, high = F.col("changes") < F.col("expected") / 2, F.col("changes") > F.col("expected") * 2
+    return usual.withColumn("alert", F.when(low, "low").when(high, "high").when(F.col("expected").isNotNull(), "none"))
+
+
 def late_arrival_audit(txn_history: DataFrame) -> DataFrame:
     """Per event month: transactions whose first image came more than an hour after the event."""
     first = txn_history.groupBy("txn_id").agg(F.min(F.struct("committed_at", "txn_timestamp")).alias("_f"))

@@ -278,6 +278,12 @@ def change_volume_daily(spark: SparkSession, data_dir: str, warehouse: SavingsWa
     return audits.change_volume_daily({"plan_history": (wh.plan_history, "plan_id"), "txn_history": (wh.txn_history, "txn_id")})
 
 
+def source_volume_alerts(spark: SparkSession, data_dir: str, warehouse: SavingsWarehouse | None = None) -> DataFrame:
+    """Days up to the last run on which a relational source changed far less or more than usual, or not at all."""
+    wh = _open(spark, data_dir, warehouse)
+    return audits.volume_alerts({"plan_history": (wh.plan_history, "plan_id"), "txn_history": (wh.txn_history, "txn_id")}, LAST_RUN)
+
+
 def month_close_restatement(spark: SparkSession, data_dir: str, warehouse: SavingsWarehouse | None = None) -> DataFrame:
     """Month-end naira volume as known at each month's close against what is known at the last run."""
     return audits.month_close_restatement(_open(spark, data_dir, warehouse).txn_history, LAST_RUN)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,6 +11,11 @@ from pyspark.sql.types import StructType
 from ..sources.warehouse import Warehouse
 
 EPOCH_TABLE = "_stream_epochs"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Many small stores: allocating disk ahead for each would take more than the state itself.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def read_change_files(spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
@@ -36,9 +42,22 @@ def commit_batch(warehouse: Warehouse, stream: str, epoch_id: int, versions: dic
     warehouse.commit({**versions, f"{EPOCH_TABLE}_{stream}": marker})
 
 
-def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep the state of their keys on the executors' disks, not in memory."""
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
     """Process every pending input with ``handler`` per batch, save progress, then stop."""
-    query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 

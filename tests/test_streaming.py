@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom import schemas
 from ledgerloom.operators.snapshot import latest_per_key
-from ledgerloom.sources.tables import txn_history
+from ledgerloom.sources.tables import plan_history, txn_history
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.batches import idempotent
-from ledgerloom.streaming.monitors import VOLUME, hourly_volume, stream_hourly_volume
+from ledgerloom.streaming.monitors import VOLUME, hourly_volume, stream_hourly_volume, stream_source_freshness
 from ledgerloom.streaming.upserts import merge_latest, stream_upsert
 
 
@@ -17,7 +17,7 @@ def _write_change_files(history, folder, parts, seed):
     """Split the row images into ``parts`` files written in a shuffled order."""
     order = list(range(parts))
     random.Random(seed).shuffle(order)
-    tagged = history.withColumn("_part", F.pmod(F.xxhash64("txn_id", "committed_at"), F.lit(parts)))
+    tagged = history.withColumn("_part", F.pmod(F.xxhash64(history.columns[0], "committed_at"), F.lit(parts)))
     return [tagged.where(F.col("_part") == i).drop("_part") for i in order]
 
 
@@ -64,3 +64,17 @@ def test_hourly_volume_stream_matches_batch(spark, small_dir, scratch):
     expected = hourly_volume(latest_per_key(history, "txn_id"))
     assert out.columns == [f.name for f in VOLUME.fields]
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_freshness_counts_each_image_and_key_once_over_a_stop(spark, small_dir, scratch):
+    histories = {"plans": (plan_history(spark, small_dir), "plan_id"), "txns": (txn_history(spark, small_dir), "txn_id")}
+    wh, provider = Warehouse(spark, f"{scratch}/wh", fresh=True), spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    sources = {name: (f"{scratch}/{name}/*", key, None) for name, (_, key) in histories.items()}
+    parts = {name: _write_change_files(history, None, 3, seed=5) for name, (history, _) in histories.items()}
+    for start in range(4):  # the last start finds nothing new
+        for name in histories if start < 3 else ():
+            parts[name][start].write.parquet(f"{scratch}/{name}/batch{start}")
+        out = stream_source_freshness(Warehouse(spark, wh.root), sources, f"{scratch}/progress")
+    expected = {(name, *h.agg(F.count("*"), F.count_distinct(key), F.max("committed_at")).first()) for name, (h, key) in histories.items()}
+    assert {tuple(r) for r in out.collect()} == expected
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
