@@ -23,7 +23,11 @@ KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-NAME = r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api_?key|credentials?|auth|private_?key|access_?key)["']?\x20*[:=]\x20*"""
+ASSIGNED = r"""["']?\x20*[:=]\x20*"""
+# "Bypass:" and "compass:" name no password, and a plain word behind "auth:" or "credential:" is prose.
+PASS = r"(?<!by)(?<!com)(?<!sur)(?<!tres)(?<!over)(?<!under)pass"
+PROSE = rf"(?!{ASSIGNED}(?-i:[A-Z]?[a-z]+)(?:[\s.,;:!?)]|\Z))"
+NAME = rf"(?:pass(?:word|wd|phrase|code)|{PASS}|pwd|secret|token|api_?key|(?:credentials?|auth){PROSE}|private_?key|access_?key){ASSIGNED}"
 # A value in quotes runs to the closing quote. Without quotes it runs to the next space, and a mark
 # such as a comma ends it only at the end of a word, before a tag or before the next name and value.
 CONTEXT = re.compile(

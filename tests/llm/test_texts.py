@@ -208,6 +208,10 @@ def test_secrets(spark):
         ("password: Summer#1 x", "[secret] x"),
         ("Server=x;Pwd=abc;Database=customers", "Server=x;Pwd=abc;Database=customers"),
         ("auth: required, pwd: Summer2024!", "auth: required, pwd: Summer2024!"),
+        ("Auth: Elizabeth Montgomery", "Auth: Elizabeth Montgomery"),
+        ("Credential: professional engineer", "Credential: professional engineer"),
+        ("Bypass: roundabout, dbpass=xK9#vQ2m", "Bypass: roundabout, dbpass=[secret]"),
+        ("auth: 'qhzkwvjxpt'", "auth: '[secret]'"),
     ],
 )
 def test_whole_values_are_masked(text, masked):
