@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import month_start
+from ..functions.dates import month_start, wall_clock
+from ..functions.text import clean_text
 
 LAST_DAY = date(2025, 12, 31)
 
@@ -60,6 +61,44 @@ def monthly_plan_statements(fact: DataFrame, last_day: date = LAST_DAY) -> DataF
     )
 
 
+def owners_by_month(plan_history: DataFrame) -> DataFrame:
+    """Per plan, the owner at the close of each month with a change, until the month ``_until`` (exclusive).
+
+    A month closes when the next one begins. The first row of a plan also holds for all months
+    before it, with the plan's very first owner. Images are reduced to one row per plan and month
+    before they are ordered.
+    """
+    month = month_start(F.col("committed_at") - F.expr("interval 1 microsecond"))
+    image = F.struct("committed_at", "customer_uid")
+    monthly = plan_history.groupBy("plan_id", month.alias("_from")).agg(F.min(image).alias("_first"), F.max(image).alias("_last"))
+    by_month = Window.partitionBy("plan_id").orderBy("_from")
+    ranges = monthly.select("plan_id", "_from", F.lead("_from").over(by_month).alias("_until"), F.lag("_from").over(by_month).isNull().alias("_earliest"), "_first", "_last")
+    later = ranges.select("plan_id", "_from", "_until", F.col("_last.customer_uid").alias("owner"))
+    before = ranges.where("_earliest").select("plan_id", F.lit(None).cast("date").alias("_from"), F.col("_from").alias("_until"), F.col("_first.customer_uid").alias("owner"))
+    return later.unionByName(before)
+
+
+def monthly_holdings_by_region(statements: DataFrame, plan_history: DataFrame, user_history: DataFrame) -> DataFrame:
+    """Naira held at each month's end per region, by who owned each plan and lived where at the time.
+
+    Later owner changes and moves leave closed months as they were. Accounts are summed per owner
+    and month before they meet the owners' versions, so an owner of many plans is one row a month.
+    Sums are exact to a millionth of a naira, so a rerun gives the same figures in any order of rows.
+    """
+    held = statements.select("plan_id", "month", F.col("closing_ngn").cast("decimal(28,6)").alias("closing_ngn")).alias("s")
+    owned = held.join(
+        owners_by_month(plan_history).alias("o"),
+        F.expr("s.plan_id = o.plan_id AND (o._from IS NULL OR o._from <= s.month) AND (o._until IS NULL OR s.month < o._until)"),
+        "left",
+    )
+    totals = owned.groupBy("owner", "month").agg(F.count(F.lit(1)).alias("accounts"), F.sum("closing_ngn").alias("holdings"))
+    earliest = F.lag("valid_from").over(Window.partitionBy("uid").orderBy("valid_from")).isNull()
+    homes = user_history.select("uid", "valid_from", "valid_to", earliest.alias("earliest"), clean_text("state", "upper").alias("region"))
+    closed = totals.withColumn("close", wall_clock(F.add_months("month", 1)))
+    placed = closed.join(homes, F.expr("owner = uid AND (earliest OR valid_from <= close) AND (valid_to IS NULL OR close < valid_to)"), "left")
+    return placed.groupBy("month", "region").agg(F.sum("accounts").alias("accounts"), F.count("owner").alias("owners"), F.sum("holdings").cast("double").alias("holdings_ngn"))
+
+
 def periods_begun(start: Column, day: Column, frequency: Column) -> Column:
     """How many whole periods lie between ``start`` and ``day``; negative before the start.
 

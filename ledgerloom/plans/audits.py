@@ -275,23 +275,30 @@ TXN_SIDES = ("buy", "sell")
 TXN_CURRENCIES = ("NGN", "USD", "GBP", "EUR")
 
 
+def with_known_plan(txn_history: DataFrame, plan_history: DataFrame) -> DataFrame:
+    """Transaction images with ``_known``, which is NULL where the plan source lacks their plan."""
+    known = plan_history.select("plan_id").distinct().withColumn("_known", F.lit(True))
+    return txn_history.join(known, "plan_id", "left")
+
+
+def transaction_rules() -> dict[str, Column]:
+    """What makes a transaction image fail, by rule, over images ``with_known_plan``."""
+    side, currency = F.lower("side"), F.upper("currency")
+    return {
+        "amount_null": F.col("amount").isNull(),
+        "side_invalid": side.isNull() | ~side.isin(*TXN_SIDES),
+        "currency_invalid": currency.isNull() | ~currency.isin(*TXN_CURRENCIES),
+        "rate_null": F.col("rate").isNull(),
+        "plan_unknown": F.col("_known").isNull(),
+        "stamp_null": F.col("updated_at").isNull() & F.col("deleted_at").isNull(),
+        "stamped_ahead": F.col("txn_timestamp") > F.col("committed_at"),
+    }
+
+
 def transaction_rule_failures(txn_history: DataFrame, plan_history: DataFrame) -> DataFrame:
     """Distinct transaction images failing any rule, with every failed rule name (sorted)."""
-    versions = txn_history.dropDuplicates()
-    known = plan_history.select("plan_id").distinct().withColumn("_known", F.lit(True))
-    checked = versions.join(known, "plan_id", "left")
-    side = F.lower("side")
-    currency = F.upper("currency")
-    rules = [
-        ("amount_null", F.col("amount").isNull()),
-        ("side_invalid", side.isNull() | ~side.isin(*TXN_SIDES)),
-        ("currency_invalid", currency.isNull() | ~currency.isin(*TXN_CURRENCIES)),
-        ("rate_null", F.col("rate").isNull()),
-        ("plan_unknown", F.col("_known").isNull()),
-        ("stamp_null", F.col("updated_at").isNull() & F.col("deleted_at").isNull()),
-        ("stamped_ahead", F.col("txn_timestamp") > F.col("committed_at")),
-    ]
-    reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
+    checked = with_known_plan(txn_history.dropDuplicates(), plan_history)
+    reasons = F.array_compact(F.array(*[F.when(fails, F.lit(name)) for name, fails in transaction_rules().items()]))
     flagged = checked.select("txn_id", "committed_at", F.array_sort(reasons).alias("reasons"))
     return flagged.where(F.size("reasons") > 0)
 

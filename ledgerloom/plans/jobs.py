@@ -19,7 +19,7 @@ from ..functions.dates import wall_clock
 from ..operators import cdc
 from ..operators.checks import run_checks
 from ..sources.warehouse import Warehouse, materialize_view
-from . import accounts, audits, change_feed, erasure, incremental, reports, user_documents, user_history
+from . import accounts, audits, change_feed, erasure, incremental, quality, reports, user_documents, user_history, user_profiles
 from .build import SavingsWarehouse
 from .capture import capture_due_runs
 from .models import data_freshness as freshness_model
@@ -226,6 +226,12 @@ def user_history_scd2(spark: SparkSession, data_dir: str, warehouse: SavingsWare
     return user_history.user_history_scd2(_open(spark, data_dir, warehouse).winners())
 
 
+def full_user_profiles(spark: SparkSession, data_dir: str, warehouse: SavingsWarehouse | None = None) -> DataFrame:
+    """The profile table: each user's remaining document fields with their types, and those that didn't fit."""
+    wh = _open(spark, data_dir, warehouse)
+    return wh.warehouse("profiles").replace("user_profiles", user_profiles.user_profiles(wh.parsed_docs()), LAST_RUN)
+
+
 def fact_with_historical_user(spark: SparkSession, data_dir: str, warehouse: SavingsWarehouse | None = None) -> DataFrame:
     wh = _open(spark, data_dir, warehouse)
     history = user_history.user_history_scd2(wh.winners())
@@ -329,6 +335,13 @@ def validate_transactions(spark: SparkSession, data_dir: str, warehouse: Savings
     return wh.warehouse("quarantine").replace("rejected_transactions", failing)
 
 
+def source_quality_monthly(spark: SparkSession, data_dir: str, warehouse: SavingsWarehouse | None = None) -> DataFrame:
+    """The table behind a quality dashboard: rows checked and failed per source, month and rule."""
+    wh = _open(spark, data_dir, warehouse)
+    failures = quality.source_quality_monthly(wh.user_docs, wh.plan_history, wh.txn_history, wh.replayed_users(LAST_RUN))
+    return wh.warehouse("quality").replace("source_quality_monthly", failures, LAST_RUN)
+
+
 # --- reports on the star schema ---------------------------------------------------------------
 
 def _fact_dim(spark, data_dir, warehouse):
@@ -430,6 +443,13 @@ def monthly_plan_statements(spark: SparkSession, data_dir: str, warehouse: Savin
     return accounts.monthly_plan_statements(_open(spark, data_dir, warehouse).fact_measures(LAST_RUN))
 
 
+def monthly_holdings_by_region(spark: SparkSession, data_dir: str, warehouse: SavingsWarehouse | None = None) -> DataFrame:
+    """Naira held per region at each month's end, by the owners and their homes at that time."""
+    wh = _open(spark, data_dir, warehouse)
+    statements = accounts.monthly_plan_statements(wh.fact_measures(LAST_RUN))
+    return accounts.monthly_holdings_by_region(statements, wh.plan_history, user_history.user_history_scd2(wh.winners()))
+
+
 def plan_missed_contributions(spark: SparkSession, data_dir: str, warehouse: SavingsWarehouse | None = None) -> DataFrame:
     """Due, paid and lately missed periods of each live plan against its schedule."""
     wh = _open(spark, data_dir, warehouse)
