@@ -12,9 +12,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +21,7 @@ from ..functions.dates import wall_clock
 from .. import schemas
 from ..operators import cdc
 from ..operators.merge import upsert
+from ..operators.reconcile import changed_rows
 from ..operators.relational import union_all
 from ..operators.snapshot import latest_per_key
 from ..sources.tables import land_typed
@@ -167,23 +167,35 @@ def missed_changes(raw: DataFrame, source: DataFrame, key: str, columns: list[st
     return joined.select(key, status.alias("status")).where(F.col("status").isNotNull())
 
 
+def apply_changes(raw: DataFrame, changes: DataFrame, key: str, repair_ts: datetime) -> DataFrame:
+    """The raw table with changed rows replaced, stamped ``repair_ts``, and rows gone from the source removed."""
+    touched = changes.select(F.col(key).alias("_key"))
+    new = changes.where(~F.col("gone")).drop("gone").withColumn("extracted_at", wall_clock(repair_ts))
+    return raw.join(touched, F.col(key).eqNullSafe(F.col("_key")), "left_anti").unionByName(new)
+
+
 def repaired(raw: DataFrame, source: DataFrame, key: str, repair_ts: datetime) -> DataFrame:
     """The raw table in line with the source as of now: rows that agree in every source column
     keep their extraction time, all others carry ``repair_ts``; rows gone from the source go."""
-    stored = raw.select(*[F.col(c).alias(f"_raw_{c}") for c in [*source.columns, "extracted_at"]])
-    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_raw_{c}")) for c in source.columns])
-    joined = source.join(stored, F.col(key) == F.col(f"_raw_{key}"), "left")
-    kept = F.when(same & F.col("_raw_extracted_at").isNotNull(), F.col("_raw_extracted_at")).otherwise(wall_clock(repair_ts))
-    return joined.select(*source.columns, kept.alias("extracted_at"))
+    return apply_changes(raw, changed_rows(raw, source, key), key, repair_ts)
 
 
 def repair_tables(warehouse: Warehouse, sources: dict[CapturedTable, DataFrame], repair_ts: datetime) -> None:
-    """Repair several raw tables in one commit; the stored watermarks stay as they are."""
+    """Repair several raw tables in one commit; the stored watermarks stay as they are.
+
+    Only key groups whose digests differ are compared by row, and only the buckets that hold a
+    changed row are written.
+    """
     versions = {}
     for table, source in sources.items():
-        raw = warehouse.table(table.raw_table, table.schema)
-        versions[table.raw_table] = warehouse.stage(table.raw_table, land_typed(repaired(raw, source, table.key, repair_ts), table.schema))
-    warehouse.commit(versions, repair_ts)
+        source = land_typed(source, table.schema).drop("extracted_at")
+        changes = changed_rows(warehouse.table(table.raw_table, table.schema), source, table.key).persist()
+        try:
+            merge = lambda raw, batch, key=table.key: apply_changes(raw, batch, key, repair_ts)
+            versions[table.raw_table] = warehouse.stage_merge(table.raw_table, table.schema, table.key, changes, merge)
+        finally:
+            changes.unpersist()
+    warehouse.commit({name: version for name, version in versions.items() if version != warehouse.path(name)}, repair_ts)
 
 
 def run_changes(history: DataFrame, table: CapturedTable, runs, first_watermark: datetime | None) -> DataFrame:
