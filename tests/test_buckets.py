@@ -3,9 +3,11 @@
 import glob
 import os
 
+from pyspark.sql import functions as F
+
 from ledgerloom import schemas
 from ledgerloom.operators.merge import replace_by_key, upsert
-from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.sources.warehouse import Warehouse, bucket_of
 
 ROW = schemas._schema(("id", schemas.STR, False), ("v", schemas.STR, True))
 
@@ -62,3 +64,36 @@ def test_retired_versions(spark, scratch):
     assert not os.path.exists(staged.removeprefix("file:"))
     assert {r.v for r in spark.read.schema(ROW).parquet(f"{root}/t/*/*").collect()} == {"secret", "final"}
     assert {r.id: r.v for r in wh.table("t", ROW).collect()} == rows and older.retire(["t"]) == []
+
+
+def test_rows_dealt_out_by_key_lie_in_few_buckets(spark):
+    partitions = 6
+    rows = spark.range(20_000).select(F.col("id").cast("string")).repartition(partitions, "id")
+    for of in (2, 6, 10):
+        placed = rows.select(F.spark_partition_id().alias("partition"), bucket_of("id", of, partitions).alias("bucket"))
+        counts = {(r.partition, r.bucket): r["count"] for r in placed.groupBy("partition", "bucket").count().collect()}
+        assert {bucket for _, bucket in counts} == set(range(of))
+        assert len(counts) <= partitions + of  # a merge writes no more files than this
+        sizes = [sum(n for (_, b), n in counts.items() if b == bucket) for bucket in range(of)]
+        assert max(sizes) < 1.2 * min(sizes)
+
+
+def test_merge_shuffles_stored_rows_once(spark, scratch):
+    wh, plans = Warehouse(spark, scratch, fresh=True, bucket_rows=10), []
+    joined = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for value in ("old", "new"):
+            rows = spark.createDataFrame([(str(i), value) for i in range(100)], ROW).repartition("id")
+
+            def change(stored, batch):
+                merged = replace_by_key(stored, batch, "id")
+                plans.append(merged.repartition("id")._jdf.queryExecution().executedPlan().toString())
+                return merged
+
+            assert set(_merge(wh, rows, change).values()) == {value}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", joined)
+    # The first batch is only dealt out by its key; later, the join's shuffle also serves the write.
+    assert "Join" not in plans[0] and plans[0].count("Exchange") == 1
+    assert plans[1].count("Exchange") == 3  # stored rows, keys of the batch, the batch

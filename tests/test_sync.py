@@ -1,6 +1,7 @@
 """Syncs: the hash-based document sync and the timestamp sync, with their failure and rerun laws."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,3 +95,20 @@ def test_timestamp_sync_rerun_and_restart(spark, small_dir, scratch):
     assert sorted(tuple(r) for r in resumed.table("raw_savingstransaction").collect()) == sorted(
         tuple(r) for r in full.table("raw_savingstransaction").collect()
     )
+
+
+def test_changed_rows_need_only_images_since_the_first_change(spark):
+    pick, day = random.Random(5), lambda n: dt.datetime(2025, 1, 1) + dt.timedelta(days=n)
+    # Made-up images: some stamped long before they were committed, so that they hide a newer stamp.
+    images = {(f"t{pick.randrange(60)}", n): (pick.choice([None, n, n - 150]), pick.choice([None, None, n])) for n in range(300)}
+    rows = [(k, *(None if x is None else day(x) for x in stamps), day(n)) for (k, n), stamps in images.items()]
+    history = spark.createDataFrame(rows, "txn_id string, updated_at timestamp_ntz, deleted_at timestamp_ntz, committed_at timestamp_ntz")
+    for since, as_of in ((200, 280), (100, 150), (298, 299), (400, 500)):
+        latest = {}
+        for key, updated, deleted, committed in sorted(rows, key=lambda r: r[3]):
+            if committed <= day(as_of):
+                latest[key] = (key, updated, deleted)
+        expected = {r for r in latest.values() if any(x is not None and x > day(since) for x in r[1:])}
+        changed = table_sync.changed_as_of(history, "txn_id", day(as_of), day(since))
+        assert {tuple(r) for r in changed.collect()} == expected
+        assert "Join" not in changed._jdf.queryExecution().executedPlan().toString()
