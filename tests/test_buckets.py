@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import schemas
 from ledgerloom.operators.merge import replace_by_key, upsert
+from ledgerloom.plans.incremental import materialize_incremental
 from ledgerloom.sources.warehouse import Warehouse, bucket_of
 
 ROW = schemas._schema(("id", schemas.STR, False), ("v", schemas.STR, True))
@@ -97,3 +98,37 @@ def test_merge_shuffles_stored_rows_once(spark, scratch):
     # The first batch is only dealt out by its key; later, the join's shuffle also serves the write.
     assert "Join" not in plans[0] and plans[0].count("Exchange") == 1
     assert plans[1].count("Exchange") == 3  # stored rows, keys of the batch, the batch
+
+
+def test_rows_merged_with_any_batch_lie_by_key(spark, scratch):
+    wh, plans = Warehouse(spark, scratch, fresh=True, bucket_rows=10), []
+    _merge(wh, spark.createDataFrame([(str(i), "old") for i in range(100)], ROW))
+
+    def change(stored, batch):
+        merged = replace_by_key(stored, batch, "id")
+        plans.append(merged.repartition("id")._jdf.queryExecution().executedPlan().toString())
+        return merged
+
+    joined = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = _merge(wh, spark.createDataFrame([(str(i), "new") for i in range(50, 150)], ROW), change)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", joined)
+    assert rows == {str(i): "old" if i < 50 else "new" for i in range(150)}
+    assert "Exchange" not in plans[0].split("Union")[0]  # nothing is shuffled again for the write
+
+
+def test_incremental_model_computes_new_rows_once(spark, scratch):
+    wh, computed = Warehouse(spark, scratch, fresh=True, bucket_rows=10), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for rows in batches:
+            computed.add(rows.num_rows)
+            yield rows
+
+    for value, ids in (("1", range(100)), ("2", range(50, 150))):
+        model = spark.createDataFrame([(str(i), value) for i in ids], ROW).coalesce(1).mapInArrow(count, ROW)
+        table = materialize_incremental(wh, "t", model, "id", "v", lambda rows, mark: rows.where(F.col("v") > mark))
+    assert {r.id: r.v for r in table.collect()} == {str(i): "1" if i < 50 else "2" for i in range(150)}
+    assert computed.value == 200
