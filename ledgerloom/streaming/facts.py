@@ -58,6 +58,14 @@ class FactStream:
     def _merge(self, name: str, schema, key: str, rows: DataFrame) -> str:
         return self.warehouse.stage_merge(name, schema, key, rows, lambda stored, new: replace_by_key(stored, new, key))
 
+    def _mend(self, rows: DataFrame) -> str:
+        """The fact with the given rows in place of those that it holds."""
+        rows = rows.select(*schemas.columns(FACT)).persist()
+        try:
+            return self._merge("fact", FACT, "txn_id", rows)
+        finally:
+            rows.unpersist()
+
     def transactions(self, batch: DataFrame, epoch_id: int) -> dict[str, str]:
         """Write arriving and corrected transactions, remove deleted ones."""
         changed = self._newer(batch.select(*schemas.columns(schemas.TXN_HISTORY)), self.warehouse.table("seen", SEEN), "txn_id").persist()
@@ -86,8 +94,7 @@ class FactStream:
             before = stored.select("plan_id", F.col("customer_uid").alias("_owner"))
             moved = changed.join(before, "plan_id", "left").where(~F.col("customer_uid").eqNullSafe(F.col("_owner")))
             touched = self.fact().drop("user_id", "user_key").join(moved.select("plan_id", F.col("customer_uid").alias("user_id")), "plan_id")
-            mended = touched.join(self.user_keys(), "user_id", "left").select(*schemas.columns(FACT))
-            return {"owners": self._merge("owners", OWNERS, "plan_id", changed), "fact": self._merge("fact", FACT, "txn_id", mended)}
+            return {"owners": self._merge("owners", OWNERS, "plan_id", changed), "fact": self._mend(touched.join(self.user_keys(), "user_id", "left"))}
         finally:
             changed.unpersist()
 
@@ -97,8 +104,7 @@ class FactStream:
             return {}
         now = self.user_keys(self.warehouse.read("raw_users", versions["raw_users"], schemas.RAW_USERS))
         changed = now.join(self.user_keys(), ["user_id", "user_key"], "left_anti")
-        mended = self.fact().drop("user_key").join(changed, "user_id").select(*schemas.columns(FACT))
-        return {"fact": self._merge("fact", FACT, "txn_id", mended)}
+        return {"fact": self._mend(self.fact().drop("user_key").join(changed, "user_id"))}
 
 
 def stream_transaction_fact(warehouse: Warehouse, sources: dict[str, tuple[str, str | None]], progress: str, files_per_batch: int | None = None) -> DataFrame:
