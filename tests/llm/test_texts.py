@@ -15,7 +15,7 @@ from ledgerloom.llm.components import Groups, connected_components
 from ledgerloom.llm.cotraining import score_documents
 from ledgerloom.llm.exact_copies import exact_copies
 from ledgerloom.llm.feistel import permuted, read_records, write_training_order
-from ledgerloom.llm.packing import best_fit, pack_documents
+from ledgerloom.llm.packing import WordEncoder, best_fit, pack_documents
 from ledgerloom.llm.prefix_bpe import PrefixTable, TextEncoder, Vocabulary, encode_documents, read_ranks, round_trip
 from ledgerloom.llm.repeated_spans import SuffixIndex, remove_repeats
 from ledgerloom.llm.secrets import LEAST_COST, find_secrets, guess_cost, redact
@@ -112,6 +112,24 @@ def test_packing_places_every_token_once(docs, texts):
         assert at <= 512
 
 
+def test_new_words_are_tokenized_in_small_batches():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, sizes = WordEncoder(path), []
+    library = encoder.tokenizer
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return library.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Watched()
+    letters = [chr(c) for c in range(65, 256) if chr(c).isalpha()]
+    words = [a + b + mark for a in letters for b in letters[::9] for mark in ("", ".", "?", "&&", "7")]
+    text = " ".join(words)
+    assert encoder.encode([text]) == [np.array(library.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()]
+    assert max(sizes) <= 1000 < len(words)
+
+
 def test_best_fit_uses_few_sequences():
     counts = {int(n): int(c) for n, c in zip(range(1, 101), np.random.default_rng(1).integers(0, 50, 100), strict=True)}
     runs = best_fit(counts, 100)
