@@ -3,6 +3,7 @@
 import glob
 import os
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
@@ -95,9 +96,29 @@ def test_merge_shuffles_stored_rows_once(spark, scratch):
             assert set(_merge(wh, rows, change).values()) == {value}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", joined)
-    # The first batch is only dealt out by its key; later, the join's shuffle also serves the write.
+    # The first batch is only dealt out by its key; later, stored rows are joined and written where they lie.
     assert "Join" not in plans[0] and plans[0].count("Exchange") == 1
-    assert plans[1].count("Exchange") == 3  # stored rows, keys of the batch, the batch
+    assert plans[1].count("Exchange") == 2  # keys of the batch, the batch
+
+
+def test_stored_rows_are_written_where_they_lie(spark, scratch, monkeypatch):
+    wh, plans, insert = Warehouse(spark, scratch, fresh=True, bucket_rows=10), [], DataFrameWriter.insertInto
+
+    def planned(writer, table):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        insert(writer, table)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", planned)
+    joined = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for value in ("old", "new"):
+            assert set(_merge(wh, spark.createDataFrame([(str(i), value) for i in range(100)], ROW)).values()) == {value}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", joined)
+    stored = plans[1].split("Union")[1].split("Exchange")[0]
+    assert "merge_" in stored and "Exchange" not in plans[1].split("Union")[0]
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("merge_")]  # the catalog keeps nothing
 
 
 def test_rows_merged_with_any_batch_lie_by_key(spark, scratch):
