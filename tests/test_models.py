@@ -1,9 +1,12 @@
 """Models: calendar, staging, dimension and freshness."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
-from ledgerloom.plans import models
+from ledgerloom.plans import incremental, models
+from ledgerloom.plans.build import SavingsWarehouse
+from ledgerloom.plans.schedule import LAST_RUN, PREVIOUS_RUN
 
 
 def test_dim_date_spans_the_calendar(spark):
@@ -47,3 +50,21 @@ def test_fact_keeps_transactions_of_deleted_plans(spark):
     stg = models.stg_savings_transactions(txns, plans)
     row = stg.first()
     assert (row.user_id, row.side, row.currency, row.is_deleted) == ("u", "buy", "NGN", False)
+
+
+def test_incremental_staging_takes_only_images_since_the_last_change(spark, small_dir, monkeypatch):
+    plans, replace = [], incremental.replace_by_key
+
+    def planned(stored, rows, key):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return replace(stored, rows, key)
+
+    monkeypatch.setattr(incremental, "replace_by_key", planned)
+    wh = SavingsWarehouse(spark, small_dir)
+    staged = wh.stg_savings_transactions_incremental(PREVIOUS_RUN, LAST_RUN)
+    assert len(plans) == 1 and re.search(r"committed_at#\d+ >= ", plans[0])
+    # The same rows as when the whole model is built and then filtered.
+    first, last = (models.stg_savings_transactions(wh.raw_txns_at(t), wh.raw_plans_at(t)) for t in (PREVIOUS_RUN, LAST_RUN))
+    fresh = incremental.changed_since_target(last, first.agg({"updated_at": "max"}).first()[0])
+    wanted = replace(first, fresh, "txn_id")
+    assert staged.exceptAll(wanted).isEmpty() and wanted.exceptAll(staged).isEmpty()
